@@ -96,7 +96,7 @@ def parse_strict_date(col) -> Column:
 
 def exact_money(col) -> Column:
     """Double price to decimal(24,9), rounded half-up, before any arithmetic."""
-    return _c(col).cast(PRICE)
+    return _c(col).try_cast(PRICE)
 
 
 def line_revenue(qty, price) -> Column:

@@ -7,16 +7,29 @@ publish tables, the DataFrame read back from what they wrote).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from mercurio.operators import relational as R
+from mercurio.functions import columns as C
+from mercurio.operators import extract as EX
+from mercurio.operators import fingerprint as FP
+from mercurio.operators import profile as PF
 from mercurio.operators import quality as Q
+from mercurio.operators import state as ST
 from mercurio.plans import marts as M
+from mercurio.plans import prices as PR
+from mercurio.plans import reports as RP
 from mercurio.plans import staging as S
+from mercurio.plans.runs import DailyBatch, StateStore
 from mercurio.session import new_run_dir
-from mercurio.sources.landing import publish_table
+from mercurio.schemas import QUOTE
+from mercurio.sources.landing import publish_table, write_partition
 from mercurio.sources.tables import Tables
 
+LOG = logging.getLogger(__name__)
+
 
 def _latest(t: Tables):
     """Latest loads of the registers and facts."""
@@ -78,3 +91,404 @@ def stg_order_items(spark: SparkSession, root: str) -> DataFrame:
 def stg_api_orders(spark: SparkSession, root: str) -> DataFrame:
     """Typed API orders of the latest pull, one row per pedido_id."""
     return S.stg_api_orders(R.latest_partition(Tables(spark, root).landed_api_pages))
+
+
+def full_refresh_order_items(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rebuild the order-line state from the latest load alone.
+
+    The new state is written to a fresh folder and only then becomes current,
+    so the old state stays readable until the new one is complete; a NULL or
+    repeated item_id fails the refresh before anything is replaced.
+    """
+    t = Tables(spark, root)
+    customers, products, items, _ = _latest(t)
+    batch = S.stg_order_items_keyed(items, R.customer_bridge(customers), products)
+    store = StateStore(spark, out or new_run_dir(spark, "full-refresh"))
+    return store.write(ST.full_refresh(batch), "stg_order_items")
+
+
+def stg_order_items_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Order-line state after merging every load in date order."""
+    return DailyBatch(spark, root).run(api=False, history=False).items
+
+
+def stg_api_orders_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """API-order state after merging every pull in date order (newest pull wins)."""
+    return DailyBatch(spark, root).run(items=False, history=False).api
+
+
+def customer_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Type 2 customer history after every register load."""
+    return DailyBatch(spark, root).run(items=False, api=False).history
+
+
+def dim_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Current customer per document, written as a replaced table."""
+    b = DailyBatch(spark, root)
+    b.run(items=False, api=False)
+    return b.state.store.publish(M.dim_customer(b.state.history), "dim_cliente")
+
+
+def fct_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Order-line fact over the merged state, written as a replaced table."""
+    b = DailyBatch(spark, root)
+    b.run(api=False, history=False)
+    return b.state.store.publish(M.fct_order_items(b.state.items), "fct_itens_pedido")
+
+
+def fct_api_orders(spark: SparkSession, root: str) -> DataFrame:
+    """API order fact over the merged state, flagged against the latest registers."""
+    t = Tables(spark, root)
+    b = DailyBatch(spark, root)
+    b.run(items=False, history=False)
+    products = S.stg_products(R.latest_partition(t.raw_produtos))
+    bridge = R.customer_bridge(R.latest_partition(t.raw_clientes))
+    fact = M.fct_api_orders(b.state.api, bridge, M.dim_product(products))
+    return b.state.store.publish(fact, "fct_pedidos_api")
+
+
+def commercial_health_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """The mart as it stands after the daily batch ran on every load in order."""
+    b = DailyBatch(spark, root)
+    b.run(history=False, publish_mart=True)
+    return spark.read.parquet(f"{b.state.store.root}/published/mart_saude_comercial")
+
+
+# ---------------------------------------------------------------- ingestion reports
+
+def api_ingestion_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per API pull: request attempts, retryable errors and their ratio."""
+    return RP.api_ingestion_stats(Tables(spark, root).api_request_log)
+
+
+def api_pull_circuit_breaker(spark: SparkSession, root: str) -> DataFrame:
+    """Per API pull: refuse it when three consecutive pages failed every attempt."""
+    return RP.api_pull_circuit_breaker(Tables(spark, root).api_request_log)
+
+
+def api_page_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Expected pages of each pull that never landed a usable body."""
+    return RP.api_page_completeness(Tables(spark, root).landed_api_pages)
+
+
+def _raw_sources(t: Tables) -> dict[str, DataFrame]:
+    return {"clientes": t.raw_clientes, "produtos": t.raw_produtos,
+            "itens_pedido": t.raw_itens_pedido}
+
+
+def load_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Rows loaded and files landed per source and load date."""
+    return RP.load_metrics(_raw_sources(Tables(spark, root)))
+
+
+def load_reconciliation_check(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded rows per raw partition against the extractor's reported counts."""
+    t = Tables(spark, root)
+    return RP.load_reconciliation(_raw_sources(t), t.load_reports)
+
+
+def raw_row_count_check(spark: SparkSession, root: str, run_date=None, expected=None) -> DataFrame:
+    """Rows of one order-line load against the expected count.
+
+    Defaults: the newest load date, and as expected count the rows the
+    extractor reported for that load's files.
+    """
+    t = Tables(spark, root)
+    items = t.raw_itens_pedido
+    if run_date is None:
+        run_date = items.agg(F.max("dt")).first()[0]
+    if expected is None:
+        reported = t.load_reports.where((F.col("source") == "itens_pedido")
+                                        & (F.col("dt") == F.lit(run_date).cast("date")))
+        expected = reported.select(F.sum("rows_reported")).scalar()
+    return RP.raw_row_count_check(items, run_date, expected)
+
+
+# ---------------------------------------------------------------- data reports
+
+def orphan_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """Customer and product ids used by order lines but absent from the registers."""
+    t = Tables(spark, root)
+    customers, products, items, _ = _latest(t)
+    return RP.orphan_key_report(items, customers, products)
+
+
+def customer_dedup_report(spark: SparkSession, root: str) -> DataFrame:
+    """Documents with several register rows: kept id and losing ids."""
+    return RP.customer_dedup_report(R.latest_partition(Tables(spark, root).raw_clientes))
+
+
+def snapshot_load_diff(spark: SparkSession, root: str) -> DataFrame:
+    """What changed between consecutive full loads of the order lines."""
+    return RP.snapshot_load_diff(Tables(spark, root).raw_itens_pedido)
+
+
+def api_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose status changed between consecutive API pulls."""
+    return RP.api_status_changes(Tables(spark, root).landed_api_pages)
+
+
+def api_revenue_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Daily API revenue by order status, over the API order fact."""
+    return RP.api_revenue_by_status(fct_api_orders(spark, root))
+
+
+def daily_distinct_customers_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct buying documents per day in each order source."""
+    t = Tables(spark, root)
+    b = DailyBatch(spark, root)
+    b.run(history=False)
+    products = S.stg_products(R.latest_partition(t.raw_produtos))
+    bridge = R.customer_bridge(R.latest_partition(t.raw_clientes))
+    api = M.fct_api_orders(b.state.api, bridge, M.dim_product(products))
+    return RP.daily_distinct_customers(M.fct_order_items(b.state.items), api)
+
+
+def profile_source(spark: SparkSession, root: str) -> DataFrame:
+    """Exact profile of every source column of the latest relational loads."""
+    return _profiles(spark, root, None)
+
+
+def profile_source_approx(spark: SparkSession, root: str) -> DataFrame:
+    """The same profile with HyperLogLog++ distinct counts (about 1% error)."""
+    return _profiles(spark, root, 0.01)
+
+
+def _profiles(spark: SparkSession, root: str, rsd) -> DataFrame:
+    t = Tables(spark, root)
+    customers, products, items, _ = _latest(t)
+    return R.stack_metrics(PF.profile_source(customers, "raw_clientes", approx_rsd=rsd),
+                           PF.profile_source(products, "raw_produtos", approx_rsd=rsd),
+                           PF.profile_source(items, "raw_itens_pedido", approx_rsd=rsd))
+
+
+def typing_loss_report(spark: SparkSession, root: str) -> DataFrame:
+    """Values turned into NULL by defensive typing in the latest loads."""
+    t = Tables(spark, root)
+    customers, products, items, pages = _latest(t)
+    return RP.typing_loss(customers, products, items, pages)
+
+
+def source_quality_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Referential and quantity quality rates of both order sources."""
+    t = Tables(spark, root)
+    customers, products, items, pages = _latest(t)
+    stg_p = S.stg_products(products)
+    bridge = R.customer_bridge(customers)
+    stg_items = S.stg_order_items(items, bridge, stg_p)
+    api = M.fct_api_orders(S.stg_api_orders(pages), bridge, M.dim_product(stg_p))
+    return RP.quality_rates(stg_items, api)
+
+
+# ---------------------------------------------------------------- published-table checks
+
+def _batch(spark: SparkSession, root: str) -> DailyBatch:
+    b = DailyBatch(spark, root)
+    b.run()
+    return b
+
+
+def mart_headline(spark: SparkSession, root: str) -> DataFrame:
+    """Headline row of the incremental mart."""
+    return RP.mart_headline(commercial_health_incremental(spark, root))
+
+
+def table_fingerprint(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of the five published tables after the daily batch."""
+    b = _batch(spark, root)
+    pub = {name: b.state.store.publish(df, name) for name, df in b.published().items()}
+    return FP.fingerprints(pub)
+
+
+def idempotency_proof(spark: SparkSession, root: str) -> DataFrame:
+    """Run the batch twice (the second time replaying the last load) and compare
+    the fingerprints of every published table."""
+    a = _batch(spark, root)
+    b = _batch(spark, root)
+    last = max(set(b.item_dates()) | set(b.api_dates()) | set(b.customer_dates()))
+    b.run([last])
+    pub_a = {n: a.state.store.publish(df, n) for n, df in a.published().items()}
+    pub_b = {n: b.state.store.publish(df, n) for n, df in b.published().items()}
+    fa = FP.fingerprints(pub_a).alias("a")
+    fb = FP.fingerprints(pub_b).alias("b")
+    out = fa.join(fb, "table_name").select(
+        "table_name", F.col("a.rows").alias("rows_a"), F.col("b.rows").alias("rows_b"),
+        F.col("a.xor_checksum").alias("xor_a"), F.col("b.xor_checksum").alias("xor_b"),
+        F.col("a.sum_checksum").alias("sum_a"), F.col("b.sum_checksum").alias("sum_b"))
+    out = out.withColumn("equal", (F.col("rows_a") == F.col("rows_b"))
+                         & (F.col("xor_a") == F.col("xor_b")) & (F.col("sum_a") == F.col("sum_b")))
+    out = b.state.store.publish(out, "idempotency_proof")
+    for row in out.where(~F.col("equal")).select("table_name").collect():
+        diff = FP.differing_rows(pub_a[row[0]], pub_b[row[0]])
+        b.state.store.publish(diff, f"differences_{row[0]}")
+    return out
+
+
+def _models(spark: SparkSession, root: str, b: DailyBatch) -> dict[str, DataFrame]:
+    t = b.t
+    pub = b.published()
+    customers = R.latest_partition(t.raw_clientes)
+    return {
+        "stg_customers": S.stg_customers(customers),
+        "stg_products": S.stg_products(R.latest_partition(t.raw_produtos)),
+        "stg_order_items_incremental": b.state.items,
+        "stg_api_orders_incremental": b.state.api,
+        "customer_history_scd2": b.state.history,
+        **pub,
+    }
+
+
+UNIQUE_KEYS = [("stg_customers", "cpf"), ("stg_products", "produto_id"),
+               ("stg_order_items_incremental", "item_id"),
+               ("stg_api_orders_incremental", "pedido_id"), ("dim_customer", "cpf"),
+               ("dim_product", "produto_id"), ("fct_api_orders", "pedido_id"),
+               ("fct_order_items", "item_id"), ("customer_history_scd2", "scd_id")]
+
+NOT_NULL_COLUMNS = [("stg_customers", "cpf"), ("stg_customers", "cliente_id"),
+                    ("stg_products", "produto_id"), ("stg_order_items_incremental", "item_id"),
+                    ("stg_api_orders_incremental", "pedido_id"),
+                    ("stg_competitor_prices", "produto_nome"),
+                    ("stg_competitor_prices", "concorrente"), ("dim_customer", "cpf"),
+                    ("dim_product", "produto_id"), ("fct_api_orders", "pedido_id"),
+                    ("fct_order_items", "item_id"), ("commercial_health_incremental", "data"),
+                    ("customer_history_scd2", "scd_id"), ("customer_history_scd2", "cpf")]
+
+
+def unique_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated key values in the nine keyed outputs of the daily build."""
+    models = _models(spark, root, _batch(spark, root))
+    frames = [Q.check_unique(models[m], c).select(
+        F.lit(m).alias("model"), F.lit(c).alias("column_name"),
+        F.col(c).cast("string").alias("value"), F.col("rows").cast("bigint").alias("rows"))
+        for m, c in UNIQUE_KEYS]
+    return R.stack_metrics(*frames)
+
+
+def not_null_violations(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of the fourteen required columns, all fourteen always listed."""
+    models = _models(spark, root, _batch(spark, root))
+    models["stg_competitor_prices"] = stg_competitor_prices(spark, root)
+    by_model: dict[str, list[str]] = {}
+    for m, c in NOT_NULL_COLUMNS:
+        by_model.setdefault(m, []).append(c)
+    frames = []
+    for m, cols in by_model.items():
+        counts = Q.null_counts(models[m], cols)
+        for c in cols:
+            frames.append(counts.select(F.lit(m).alias("model"), F.lit(c).alias("column_name"),
+                                        F.col(c).cast("bigint").alias("null_rows")))
+    out = R.stack_metrics(*frames)
+    return out.withColumn("passed", F.col("null_rows") == 0)
+
+
+def order_status_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """API orders whose status is not one of the four accepted values."""
+    state = stg_api_orders_incremental(spark, root)
+    return Q.check_accepted_values(state, "status", C.ACCEPTED_ORDER_STATUS) \
+        .select("pedido_id", "status")
+
+
+def item_fk_rate_warning(spark: SparkSession, root: str, max_pct: float = 5.0) -> DataFrame:
+    """Warning rows when the invalid customer or product share exceeds the limit."""
+    state = stg_order_items_incremental(spark, root)
+    return Q.check_fk_rate(state, {"fk_cliente_invalido": "fk_cliente_valido",
+                                   "fk_produto_invalido": "fk_produto_valido"}, max_pct)
+
+
+def mart_grain_check(spark: SparkSession, root: str) -> DataFrame:
+    """Days that occur on more than one mart row (NULL day included)."""
+    return Q.check_grain(commercial_health_incremental(spark, root), ["data"])
+
+
+def bridge_function_check(spark: SparkSession, root: str) -> DataFrame:
+    """Customer ids mapped to two or more documents."""
+    return Q.bridge_function_violations(customer_bridge(spark, root))
+
+
+def scd2_overlap_check(spark: SparkSession, root: str) -> DataFrame:
+    """Overlapping validity windows within one document's history."""
+    return Q.scd2_overlaps(customer_history_scd2(spark, root), "cpf")
+
+
+def scd2_same_start_check(spark: SparkSession, root: str) -> DataFrame:
+    """Documents with versions sharing a start, or without exactly one open version."""
+    return Q.scd2_same_start(customer_history_scd2(spark, root), "cpf")
+
+
+# ---------------------------------------------------------------- competitor prices
+
+def _price_pages(spark: SparkSession, root: str) -> DataFrame:
+    return Tables(spark, root).landed_price_pages
+
+
+def extract_table_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Quotes of the price-table layout from every captured page."""
+    return EX.extract_layout(_price_pages(spark, root), "A")
+
+
+def extract_card_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Quotes of the card-grid layout from every captured page."""
+    return EX.extract_layout(_price_pages(spark, root), "B")
+
+
+def extract_comparison_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Quotes of the comparison-table layout from every captured page."""
+    return EX.extract_layout(_price_pages(spark, root), "C")
+
+
+def extract_fallback_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Generic fallback quotes from every captured page, whatever its layout."""
+    return EX.extract_layout(_price_pages(spark, root), "fallback")
+
+
+def unparsed_price_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Captured pages from which no strategy extracts any quote."""
+    return EX.unparsed_pages(_price_pages(spark, root))
+
+
+def fallback_quote_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per collection day: quotes, fallback-only quotes and unparsed pages."""
+    pages = _price_pages(spark, root)
+    return EX.fallback_check(EX.parse_pages(pages), pages)
+
+
+def ingest_competitor_prices(spark: SparkSession, root: str, run_date=None,
+                             out: str | None = None) -> DataFrame:
+    """Extract one collection day's quotes and load them as that day's raw partition.
+
+    Pages of the day that yield nothing are published next to the quotes, and
+    the count of fallback rows is logged as a warning; neither fails the job.
+    """
+    pages = _price_pages(spark, root)
+    if run_date is None:
+        run_date = pages.agg(F.max("dt")).first()[0]
+    day = R.partition_at(pages, run_date)
+    out = out or new_run_dir(spark, "ingest-competitor-prices")
+    parsed = StateStore(spark, out).write(EX.parse_pages(day), "parsed_pages")
+    EX.unparsed(parsed).write.mode("overwrite").parquet(f"{out}/unparsed_pages/dt={run_date}")
+    quotes = EX.quotes(parsed)
+    fallback_rows = quotes.where(F.col("_parser_strategy") == "fallback").count()
+    if fallback_rows:
+        LOG.warning("%d competitor quotes of %s came from the fallback parser",
+                    fallback_rows, run_date)
+    table = f"{out}/raw_precos_concorrentes"
+    write_partition(quotes, table, run_date)
+    loaded = spark.read.parquet(table).where(F.col("dt") == F.lit(run_date).cast("date"))
+    return loaded.select(*QUOTE.names)
+
+
+def stg_competitor_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Typed quote history over every collection day."""
+    return PR.stg_competitor_prices(EX.extract_prices(_price_pages(spark, root)))
+
+
+def competitor_price_daily_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and product name: quote count, competitors, lowest and highest price."""
+    return PR.daily_price_stats(stg_competitor_prices(spark, root))
+
+
+def price_competitiveness(spark: SparkSession, root: str) -> DataFrame:
+    """Competitor prices against the own list price, per catalog product and day."""
+    t = Tables(spark, root)
+    catalog = S.stg_products(R.latest_partition(t.raw_produtos))
+    return PR.price_competitiveness(stg_competitor_prices(spark, root), catalog)

@@ -133,3 +133,20 @@ def stg_api_orders(pages_load: DataFrame) -> DataFrame:
                        "API pull: differing orders share a pedido_id")
     return per_id.select("pedido_id", *[F.col(f"_row.{c}").alias(c)
                                         for c in API_ORDER_COLUMNS if c != "pedido_id"])
+
+
+def stg_api_orders_by_load(pages: DataFrame) -> DataFrame:
+    """``stg_api_orders`` for every pull at once, one row per (dt, pedido_id),
+    with the same identical-object and conflict rules within each pull."""
+    objs = api_pages.flatten_order_objects(pages.select("dt", "body"))
+    raw = objs.select("dt", *api_pages.order_fields(), "_obj_json")
+    typed = api_orders_typed(raw, keep=["dt", "_obj_json"])
+    row = F.struct(*[F.col(c) for c in API_ORDER_COLUMNS if c != "pedido_id"])
+    per_id = typed.groupBy("dt", "pedido_id").agg(
+        F.min_by(row, F.col("_obj_json")).alias("_row"),
+        F.min("_obj_json").alias("_lo"), F.max("_obj_json").alias("_hi"))
+    per_id = fail_when(per_id, F.col("pedido_id").isNull(), "API pull: order without pedido_id")
+    per_id = fail_when(per_id, F.col("_lo") != F.col("_hi"),
+                       "API pull: differing orders share a pedido_id")
+    return per_id.select("dt", "pedido_id", *[F.col(f"_row.{c}").alias(c)
+                                              for c in API_ORDER_COLUMNS if c != "pedido_id"])

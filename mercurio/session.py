@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Captured pages can be large: keep Arrow batches of pages small.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
 }
 
 
@@ -74,3 +76,27 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Deployments normally install it on the executors or pass it with
+    ``--py-files``; this adds a zip of the package to the context so that the
+    Arrow-batch steps also work when neither was done.
+    """
+    import shutil
+    import mercurio
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(mercurio.__file__))
+    out_dir = tempfile.mkdtemp(prefix="mercurio-pkg-")
+    archive = shutil.make_archive(os.path.join(out_dir, "mercurio"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="mercurio")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

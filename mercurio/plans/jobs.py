@@ -27,6 +27,7 @@ from mercurio.session import new_run_dir
 from mercurio.schemas import QUOTE
 from mercurio.sources.landing import publish_table, write_partition
 from mercurio.sources.tables import Tables
+from mercurio.streaming import streams
 
 LOG = logging.getLogger(__name__)
 
@@ -492,3 +493,20 @@ def price_competitiveness(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     catalog = S.stg_products(R.latest_partition(t.raw_produtos))
     return PR.price_competitiveness(stg_competitor_prices(spark, root), catalog)
+
+
+# ---------------------------------------------------------------- streams
+
+def stream_api_orders_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """API-order state kept current by a stream of landed page bodies."""
+    return streams.stream_api_orders_upsert(spark, root)
+
+
+def stream_competitor_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Quote history appended by a stream of captured pages."""
+    return streams.stream_competitor_quotes(spark, root)
+
+
+def stream_request_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per-pull request statistics kept by a stream of request-log rows."""
+    return streams.stream_request_stats(spark, root)

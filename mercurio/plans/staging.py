@@ -150,3 +150,18 @@ def stg_api_orders_by_load(pages: DataFrame) -> DataFrame:
                        "API pull: differing orders share a pedido_id")
     return per_id.select("dt", "pedido_id", *[F.col(f"_row.{c}").alias(c)
                                               for c in API_ORDER_COLUMNS if c != "pedido_id"])
+
+
+API_STATE_SCHEMA = ("pedido_id bigint, _src_dt date, _obj_json string, cliente_id bigint, "
+                    "produto_id bigint, data_pedido timestamp, updated_at timestamp, "
+                    "status string, quantidade bigint, valor_unitario decimal(24,9)")
+
+
+def stg_api_orders_by_load_with_object(pages: DataFrame) -> DataFrame:
+    """Typed API orders per (load date, object), keeping the load date as
+    ``_src_dt`` and the canonical object text; identical objects are one row."""
+    objs = api_pages.flatten_order_objects(pages.select("dt", "body"))
+    raw = objs.select("dt", *api_pages.order_fields(), "_obj_json")
+    typed = api_orders_typed(raw, keep=["dt", "_obj_json"]).dropDuplicates(["dt", "_obj_json"])
+    typed = fail_when(typed, F.col("pedido_id").isNull(), "API pull: order without pedido_id")
+    return typed.withColumnRenamed("dt", "_src_dt")

@@ -22,9 +22,11 @@ from mercurio.plans import marts as M
 from mercurio.plans import prices as PR
 from mercurio.plans import reports as RP
 from mercurio.plans import staging as S
+from mercurio.plans.daily import DailyRun, StopRequested, build_report
 from mercurio.plans.runs import DailyBatch, StateStore
 from mercurio.session import new_run_dir
-from mercurio.schemas import QUOTE
+from mercurio.schemas import QUOTE, RAW_PEDIDOS_API
+from mercurio.sources import ingest as IN
 from mercurio.sources.landing import publish_table, write_partition
 from mercurio.sources.tables import Tables
 from mercurio.streaming import streams
@@ -510,3 +512,78 @@ def stream_competitor_quotes(spark: SparkSession, root: str) -> DataFrame:
 def stream_request_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per-pull request statistics kept by a stream of request-log rows."""
     return streams.stream_request_stats(spark, root)
+
+
+# ---------------------------------------------------------------- ingestion and orchestration
+
+def ingest_api_orders(spark: SparkSession, root: str, run_date=None,
+                      out: str | None = None) -> DataFrame:
+    """Flatten one pull's bodies into raw order rows and load them as that day's
+    partition; the pull's missing or unusable pages are reported alongside."""
+    pages = Tables(spark, root).landed_api_pages
+    if run_date is None:
+        run_date = pages.agg(F.max("dt")).first()[0]
+    out = out or new_run_dir(spark, "ingest-api-orders")
+    gaps = RP.api_page_completeness(R.partition_at(pages, run_date))
+    loaded = IN.ingest_api_orders(spark, pages, run_date, f"{out}/landing",
+                                  f"{out}/raw/raw_pedidos_api", gaps)
+    return loaded.select(*RAW_PEDIDOS_API.names)
+
+
+def load_source_snapshot(spark: SparkSession, root: str, table: str = "raw_itens_pedido",
+                         run_date=None, rows_per_file: int = 50_000,
+                         out: str | None = None) -> DataFrame:
+    """Land one load of a relational source as chunked Parquet and load it as
+    that day's raw partition, values and NULLs untouched."""
+    src = getattr(Tables(spark, root), table)
+    if run_date is None:
+        run_date = src.agg(F.max("dt")).first()[0]
+    out = out or new_run_dir(spark, "load-source-snapshot")
+    loaded, metrics = IN.load_source_snapshot(
+        spark, R.partition_at(src, run_date), run_date, f"{out}/landing",
+        f"{out}/raw/{table}", table, rows_per_file)
+    LOG.info("loaded %s", metrics)
+    spark.createDataFrame([metrics]).write.mode("overwrite").json(
+        f"{out}/load_metrics/{table}/dt={run_date}")
+    return loaded
+
+
+def daily_batch_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The scheduled run over every load date: ingest, build, publish, check.
+
+    Returns the check report of every processed day.
+    """
+    run = DailyRun(spark, root, out or new_run_dir(spark, "daily-run"))
+    return run.run()
+
+
+def transform_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build staging, history and marts from the raw layer and run the data tests."""
+    b = DailyBatch(spark, root)
+    b.run()
+    for name, df in b.published().items():
+        b.state.store.publish(df, name)
+    return b.state.store.publish(build_report(spark, b), "test_report")
+
+
+def restart_interrupted_run(spark: SparkSession, root: str) -> DataFrame:
+    """Stop a daily run part-way (after the last day's staging was written),
+    resume it from its progress markers in a new process-like run object, and
+    compare its published tables with an uninterrupted run."""
+    work = new_run_dir(spark, "restart")
+    first = DailyRun(spark, root, work)
+    days = first.dates()
+    try:
+        first.run(stop_after=(days[-1], "staging"))
+    except StopRequested:
+        LOG.info("run stopped after staging of %s; resuming", days[-1])
+    resumed = DailyRun(spark, root, work)
+    resumed.run()
+    clean = DailyRun(spark, root, new_run_dir(spark, "restart-clean"))
+    clean.run()
+    a = FP.fingerprints(resumed.published()).alias("a")
+    b = FP.fingerprints(clean.published()).alias("b")
+    return a.join(b, "table_name").select(
+        "table_name", F.col("a.rows").alias("rows_resumed"), F.col("b.rows").alias("rows_clean"),
+        ((F.col("a.rows") == F.col("b.rows")) & (F.col("a.xor_checksum") == F.col("b.xor_checksum"))
+         & (F.col("a.sum_checksum") == F.col("b.sum_checksum"))).alias("equal"))

@@ -44,7 +44,9 @@ class StateStore:
         """Write ``df`` as the next version of ``name`` and return it read back."""
         version = self.versions.get(name, 0) + 1
         path = self.path(name, version)
-        df.write.mode("errorifexists").parquet(path)
+        # A version no marker points to yet may be a leftover of an interrupted
+        # write, so it is safe to replace.
+        df.write.mode("overwrite").parquet(path)
         self.versions[name] = version
         return self.spark.read.parquet(path)
 
@@ -184,3 +186,15 @@ class DailyBatch:
 
     def published(self) -> dict[str, DataFrame]:
         return published_tables(self.t, self.state)
+
+    def resume(self, versions: dict[str, int]) -> None:
+        """Continue from state versions recorded by an earlier, interrupted run."""
+        store = self.state.store
+        store.versions.update(versions)
+        read = self.spark.read.parquet
+        if "stg_order_items" in versions:
+            self.state.items = read(store.path("stg_order_items"))
+        if "stg_api_orders" in versions:
+            self.state.api = read(store.path("stg_api_orders"))
+        if "customer_history" in versions:
+            self.state.history = read(store.path("customer_history"))

@@ -28,19 +28,46 @@ def require_same_schema(target: DataFrame, batch: DataFrame) -> None:
         raise SchemaMismatch(f"batch schema {b} differs from state schema {a}")
 
 
-def merge_upsert(target: DataFrame, batch: DataFrame, key: str | Sequence[str]) -> DataFrame:
+def merge_upsert(target: DataFrame, batch: DataFrame, key: str | Sequence[str],
+                 require_unique: bool = False) -> DataFrame:
     """Batch rows replace stored rows with the same key unconditionally; new keys
     are inserted; stored keys absent from the batch stay as they are.
 
-    Planned as an anti join of the state against the batch keys plus a union, so
-    the state is shuffled once by key and never compared row by row on the driver.
+    Planned as an anti join of the state against the batch keys plus a union:
+    only the state's rows and the batch's key column are shuffled, the batch
+    rows themselves are not. With ``require_unique`` the job fails when the
+    batch holds a NULL or repeated key, so the persisted state stays as it was.
     """
     keys = [key] if isinstance(key, str) else list(key)
     require_same_schema(target, batch)
+    if require_unique:
+        batch = require_unique_key(batch, keys)
     kept = target.join(batch.select(*keys), on=keys, how="left_anti")
     return kept.unionByName(batch)
 
 
+def require_unique_key(df: DataFrame, keys: Sequence[str] | str, what: str = "batch") -> DataFrame:
+    """Pass rows through, failing the job when a key is NULL or repeated.
+
+    Keys are counted with a map-side partial aggregate (only key columns move);
+    the offending keys, normally none, are joined back to raise the error.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    null_key = F.lit(False)
+    for k in keys:
+        null_key = null_key | F.col(k).isNull()
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    bad = counts.where(null_key | (F.col("_n") > 1)).select(
+        *[F.col(k).alias(f"_bad_{k}") for k in keys], "_n")
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & df[k].eqNullSafe(F.col(f"_bad_{k}"))
+    checked = df.join(bad, cond, "left")
+    checked = checked.where(F.when(F.col("_n").isNotNull(), F.raise_error(
+        F.lit(f"{what}: NULL or repeated {', '.join(keys)}"))).otherwise(F.lit(True)))
+    return checked.select(*df.columns)
+
+
 def full_refresh(batch: DataFrame) -> DataFrame:
     """The next state is the batch alone (column types are the batch's)."""
     return batch

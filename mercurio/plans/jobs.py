@@ -105,7 +105,9 @@ def full_refresh_order_items(spark: SparkSession, root: str, out: str | None = N
     """
     t = Tables(spark, root)
     customers, products, items, _ = _latest(t)
-    batch = S.stg_order_items_keyed(items, R.customer_bridge(customers), products)
+    batch = S.require_unique_key(
+        S.stg_order_items_keyed(items, R.customer_bridge(customers), products),
+        "item_id", "order-line load")
     store = StateStore(spark, out or new_run_dir(spark, "full-refresh"))
     return store.write(ST.full_refresh(batch), "stg_order_items")
 

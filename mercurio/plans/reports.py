@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from mercurio.functions import columns as C
+from mercurio.operators import profile as PF
 from mercurio.operators import relational as R
 from mercurio.plans import staging as S
 from mercurio.sources import api_pages
@@ -210,11 +211,12 @@ def api_revenue_by_status(fct_api: DataFrame) -> DataFrame:
 
 def daily_distinct_customers(fct_items: DataFrame, fct_api: DataFrame,
                              rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct buying documents per day and source (HyperLogLog++)."""
+    """Approximate distinct buying documents per day and source (HLL sketches,
+    about 1% standard error; per-day sketches merge, so days can be combined)."""
     items = fct_items.groupBy(C.business_day("data_item").alias("data")).agg(
-        F.approx_count_distinct("cliente_cpf", rsd).alias("clientes_itens"))
+        PF.approx_distinct(F.col("cliente_cpf"), "string", rsd).alias("clientes_itens"))
     api = fct_api.groupBy(C.business_day("data_pedido").alias("data")).agg(
-        F.approx_count_distinct("cliente_cpf", rsd).alias("clientes_api"))
+        PF.approx_distinct(F.col("cliente_cpf"), "string", rsd).alias("clientes_api"))
     return R.align_daily(items, api).select(
         "data", F.col("clientes_itens").cast("bigint").alias("clientes_itens"),
         F.col("clientes_api").cast("bigint").alias("clientes_api"))

@@ -78,9 +78,11 @@ def customers_step(t: Tables, run_date) -> DataFrame:
 
 def advance_keyed(store: StateStore, name: str, state: DataFrame | None, batch: DataFrame,
                   key: str) -> DataFrame:
-    """Merge a batch into keyed state and persist the result."""
-    nxt = batch if state is None else ST.merge_upsert(state, batch, key)
-    return store.write(nxt, name)
+    """Merge a batch into keyed state and persist the result; a NULL or
+    repeated batch key fails the step before anything is persisted."""
+    if state is None:
+        state = store.spark.createDataFrame([], batch.schema)
+    return store.write(ST.merge_upsert(state, batch, key, require_unique=True), name)
 
 
 def advance_history(store: StateStore, history: DataFrame | None, current: DataFrame,

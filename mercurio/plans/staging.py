@@ -79,29 +79,19 @@ def stg_order_items(raw_items_load: DataFrame, bridge: DataFrame, products: Data
 
 def stg_order_items_keyed(raw_items_load: DataFrame, bridge: DataFrame, products: DataFrame) -> DataFrame:
     """The order-line build used as keyed state: product validity is an
-    existence test (it never multiplies rows) and a NULL or repeated item_id
-    after the customer match fails the step."""
+    existence test (it never multiplies rows). The merge into state rejects a
+    NULL or repeated item_id after the customer match."""
     typed = typed_order_items(raw_items_load)
     enriched = R.resolve_customer(typed, bridge)
     enriched = R.flag_key_exists(enriched, products, "produto_id", "fk_produto_valido")
-    enriched = enriched.withColumn("quantidade_valida", C.quantity_valid("quantidade")) \
+    return enriched.withColumn("quantidade_valida", C.quantity_valid("quantidade")) \
         .select(*ORDER_ITEM_COLUMNS)
-    return require_unique_key(enriched, "item_id", "order-line load")
 
 
 def require_unique_key(df: DataFrame, key: str, what: str) -> DataFrame:
-    """Fail the job when ``key`` is NULL or repeated; otherwise pass rows through.
-
-    The check is a count per key (partially aggregated map-side) joined back
-    on the key, so it costs one shuffle of the keys, never a collect.
-    """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    bad = counts.where(F.col(key).isNull() | (F.col("_n") > 1))
-    checked = df.join(bad.select(F.col(key).alias("_bad_key"), "_n"),
-                      df[key].eqNullSafe(F.col("_bad_key")), "left")
-    checked = fail_when(checked, F.col("_n").isNotNull(),
-                        f"{what}: NULL or repeated {key}")
-    return checked.drop("_bad_key", "_n")
+    """Fail the job when ``key`` is NULL or repeated; otherwise pass rows through."""
+    from mercurio.operators.state import require_unique_key as check
+    return check(df, key, what)
 
 
 def api_orders_typed(raw_orders: DataFrame, keep: list[str] | None = None) -> DataFrame:

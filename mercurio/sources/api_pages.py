@@ -61,7 +61,10 @@ def flatten_order_objects(pages: DataFrame) -> DataFrame:
     """
     keep = [c for c in pages.columns if c != "body"]
     env = parse_envelope(pages)
-    rows = env.select(*keep, F.explode(F.col("_data")).alias("_obj"))
+    # explode_outer, then dropping the NULL rows, keeps the optimizer from
+    # copying the JSON parse into an inferred filter (one parse per body).
+    rows = env.select(*keep, F.explode_outer(F.col("_data")).alias("_obj")) \
+        .where(F.col("_obj").isNotNull())
     return rows.withColumn("_obj_json", F.to_json(F.col("_obj")))
 
 

@@ -16,7 +16,7 @@ def load(name: str) -> str:
 
 
 # Statements that are only building blocks of others.
-_PARTS = {"api_orders_latest"}
+_PARTS = {"api_orders_latest", "api_orders_by_load"}
 
 
 def available() -> list[str]:

@@ -1,37 +1,4 @@
--- Daily API revenue by status over the merged API-order state.
-WITH objs AS (
-    SELECT p.dt, CAST(o AS VARCHAR) AS o
-    FROM landed_api_pages p, unnest(CAST(json_extract(p.body, '$.data') AS JSON[])) AS u(o)
-    WHERE json_valid(p.body) AND json_type(p.body, '$.data') = 'ARRAY'
-),
-latest AS (
-    SELECT DISTINCT o, dt FROM objs
-),
-typed AS (
-    SELECT dt,
-        CASE WHEN json_type(o, '$.pedido_id') IN ('BIGINT', 'UBIGINT') THEN CAST(o ->> '$.pedido_id' AS BIGINT) END AS pedido_id,
-        CASE WHEN json_type(o, '$.cliente_id') IN ('BIGINT', 'UBIGINT') THEN CAST(o ->> '$.cliente_id' AS BIGINT) END AS cliente_id,
-        o ->> '$.data_pedido' AS data_pedido_raw, o ->> '$.status' AS status,
-        CASE WHEN json_type(o, '$.quantidade') IN ('BIGINT', 'UBIGINT') THEN CAST(o ->> '$.quantidade' AS BIGINT) END AS quantidade,
-        CAST(CASE
-            WHEN json_type(o, '$.valor_unitario') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(o ->> '$.valor_unitario' AS DOUBLE)
-            WHEN json_type(o, '$.valor_unitario') = 'VARCHAR' THEN TRY_CAST(replace(regexp_extract(o ->> '$.valor_unitario', '[-+]?\d+([.,]\d+)?'), ',', '.') AS DOUBLE)
-        END AS DECIMAL(24, 9)) AS valor_unitario
-    FROM latest
-),
-state AS (
-    SELECT * FROM (SELECT *, max(dt) OVER (PARTITION BY pedido_id) AS last_dt FROM typed) WHERE dt = last_dt
-),
-bridge AS (SELECT DISTINCT cliente_id, cpf FROM raw_clientes WHERE dt = (SELECT max(dt) FROM raw_clientes)),
-fact AS (
-    SELECT s.*,
-        coalesce(
-            CASE WHEN regexp_full_match(data_pedido_raw, '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?') THEN TRY_CAST(data_pedido_raw AS TIMESTAMP) END,
-            CASE WHEN regexp_full_match(data_pedido_raw, '\d{1,2}/\d{1,2}/\d{4}') THEN try_strptime(data_pedido_raw, '%d/%m/%Y') END
-        ) AS data_pedido,
-        CAST(CAST(coalesce(s.quantidade, 0) AS DECIMAL(13, 0)) * s.valor_unitario AS DECIMAL(38, 9)) AS receita
-    FROM state s LEFT JOIN bridge b ON s.cliente_id = b.cliente_id
-)
+-- Daily API revenue by status over the API order fact.
 SELECT CAST(data_pedido AS DATE) AS data, status, count(*) AS pedidos,
     CAST(sum(receita) AS DECIMAL(38, 9)) AS receita, count(*) FILTER (WHERE quantidade IS NULL) AS quantidade_nula
-FROM fact GROUP BY 1, 2
+FROM (%%fct_api_orders%%) GROUP BY 1, 2

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from mercurio.functions import columns as C
+from mercurio.operators import fingerprint as FP
 from mercurio.operators import profile as PF
 from mercurio.operators import relational as R
 from mercurio.plans import staging as S
@@ -152,14 +153,17 @@ def customer_dedup_report(customers_load: DataFrame) -> DataFrame:
 def snapshot_load_diff(items: DataFrame) -> DataFrame:
     """Inserted, missing, changed and unchanged item ids between consecutive loads.
 
-    Each (load, item_id) is reduced to the sorted set of its rows, so the
-    comparison is exact; loads are paired through the ordered list of load
-    dates, which is tiny and broadcast.
+    Each (load, item_id) is reduced to a fingerprint of the set of its distinct
+    rows (count, XOR and sum of a 64-bit hash of the row's values), so
+    even an item_id repeated on a third of the rows is aggregated map-side and
+    never gathered into one row. Loads are paired through the ordered list of
+    load dates, which is tiny and broadcast.
     """
     cols = [c for c in items.columns if c != "dt"]
-    sets = (items.where(F.col("item_id").isNotNull())
-            .groupBy("dt", "item_id")
-            .agg(F.array_sort(F.collect_set(F.struct(*cols))).alias("_rows")))
+    rows = items.where(F.col("item_id").isNotNull())
+    hashed = rows.select("dt", "item_id", FP.value_hash(cols).alias("_h"))
+    sets = hashed.distinct().groupBy("dt", "item_id").agg(*FP.set_fingerprint(F.col("_h")))
+    sets = sets.select("dt", "item_id", F.struct("_fp_n", "_fp_x", "_fp_s").alias("_rows"))
     dts = items.select("dt").distinct()
     pairs = dts.withColumn("previous_dt", F.lag("dt").over(Window.orderBy("dt"))) \
         .where(F.col("previous_dt").isNotNull())
@@ -170,13 +174,12 @@ def snapshot_load_diff(items: DataFrame) -> DataFrame:
         .select(F.col("_next").alias("dt"), F.col("dt").alias("previous_dt"), "item_id",
                 F.col("_rows").alias("_prev"))
     j = cur.join(prev, ["dt", "previous_dt", "item_id"], "full")
+    both = F.col("_cur").isNotNull() & F.col("_prev").isNotNull()
     agg = j.groupBy("dt", "previous_dt").agg(
         F.count_if(F.col("_prev").isNull()).alias("inserted"),
         F.count_if(F.col("_cur").isNull()).alias("missing"),
-        F.count_if(F.col("_cur").isNotNull() & F.col("_prev").isNotNull()
-                   & (F.col("_cur") != F.col("_prev"))).alias("changed"),
-        F.count_if(F.col("_cur").isNotNull() & F.col("_prev").isNotNull()
-                   & (F.col("_cur") == F.col("_prev"))).alias("unchanged"))
+        F.count_if(both & (F.col("_cur") != F.col("_prev"))).alias("changed"),
+        F.count_if(both & (F.col("_cur") == F.col("_prev"))).alias("unchanged"))
     return pairs.join(agg, ["dt", "previous_dt"], "left").select(
         "dt", "previous_dt",
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)

@@ -82,17 +82,17 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (once per application).
+    """Make this package importable by local Python workers (once per application).
 
-    Deployments normally install it on the executors or pass it with
-    ``--py-files``; this adds a zip of the package to the context so that the
-    Arrow-batch steps also work when neither was done.
+    Cluster deployments install it on the executors or pass it with
+    ``--py-files``; for a local session this adds a zip of the package to the
+    context so the Arrow-batch steps work without either.
     """
     import shutil
     import mercurio
 
     app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not (spark.sparkContext.master or "").startswith("local"):
         return
     pkg_dir = os.path.dirname(os.path.abspath(mercurio.__file__))
     out_dir = tempfile.mkdtemp(prefix="mercurio-pkg-")

@@ -87,11 +87,16 @@ class DailyRun:
 
     Raw tables are (re)built under ``<work>/raw``; the transformation reads
     them from there. Landed API bodies and captured pages are read where they
-    landed.
+    landed. The check report of each day is always written; with ``strict`` a
+    failed error-level data test (a repeated key, a required NULL, an unknown
+    status, a repeated mart day, an SCD2 inconsistency or an ambiguous bridge)
+    then stops the run, while warnings (foreign-key rate, fallback quotes)
+    are only logged.
     """
 
-    def __init__(self, spark: SparkSession, source_root: str, work: str):
+    def __init__(self, spark: SparkSession, source_root: str, work: str, strict: bool = False):
         self.spark = spark
+        self.strict = strict
         self.src = Tables(spark, source_root)
         self.work = work.rstrip("/")
         self.raw_root = f"{self.work}/raw"
@@ -128,6 +133,10 @@ class DailyRun:
 
     def staging(self, d) -> None:
         if d in set(load_dates(self.batch.t.raw_itens_pedido)):
+            customers = R.partition_as_of(self.batch.t.raw_clientes, d)
+            Q.raise_if_any(Q.bridge_function_violations(R.customer_bridge(customers)),
+                           f"customer ids with two or more documents on {d}; "
+                           "facts are not joined to the bridge")
             self.batch.step_items(d)
         if d in set(load_dates(self.batch.t.landed_api_pages)):
             self.batch.step_api(d)
@@ -145,7 +154,18 @@ class DailyRun:
 
     def checks(self, d) -> None:
         report = build_report(self.spark, self.batch)
-        report.write.mode("overwrite").parquet(f"{self.work}/reports/dt={d}")
+        path = f"{self.work}/reports/dt={d}"
+        report.write.mode("overwrite").parquet(path)
+        failed = [r.check_name for r in self.spark.read.parquet(path)
+                  .where((F.col("severity") == "error") & ~F.col("passed")).collect()]
+        warned = [r.check_name for r in self.spark.read.parquet(path)
+                  .where((F.col("severity") == "warn") & ~F.col("passed")).collect()]
+        if warned:
+            LOG.warning("%s: warnings from %s", d, ", ".join(warned))
+        if failed:
+            LOG.error("%s: failed data tests %s", d, ", ".join(failed))
+            if self.strict:
+                raise Q.CheckFailed(f"{d}: failed data tests {', '.join(failed)}")
 
     def run(self, dates=None, stop_after: tuple | None = None, force: bool = False) -> DataFrame:
         """Run every stage of every load date (or of ``dates``), skipping stages

@@ -550,22 +550,35 @@ def load_source_snapshot(spark: SparkSession, root: str, table: str = "raw_itens
     return loaded
 
 
-def daily_batch_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def daily_batch_run(spark: SparkSession, root: str, out: str | None = None,
+                    strict: bool = False) -> DataFrame:
     """The scheduled run over every load date: ingest, build, publish, check.
 
-    Returns the check report of every processed day.
+    Returns the check report of every processed day; with ``strict`` a failed
+    error-level test stops the run after its report is written.
     """
-    run = DailyRun(spark, root, out or new_run_dir(spark, "daily-run"))
+    run = DailyRun(spark, root, out or new_run_dir(spark, "daily-run"), strict=strict)
     return run.run()
 
 
-def transform_build(spark: SparkSession, root: str) -> DataFrame:
-    """Build staging, history and marts from the raw layer and run the data tests."""
+def transform_build(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Build staging, history and marts from the raw layer and run the data tests.
+
+    Returns the test report; with ``strict`` a failed error-level test raises
+    after the report is written.
+    """
     b = DailyBatch(spark, root)
     b.run()
     for name, df in b.published().items():
         b.state.store.publish(df, name)
-    return b.state.store.publish(build_report(spark, b), "test_report")
+    report = b.state.store.publish(build_report(spark, b), "test_report")
+    failed = [r.check_name for r in report.where(
+        (F.col("severity") == "error") & ~F.col("passed")).collect()]
+    if failed:
+        LOG.error("failed data tests: %s", ", ".join(failed))
+        if strict:
+            raise Q.CheckFailed(f"failed data tests: {', '.join(failed)}")
+    return report
 
 
 def restart_interrupted_run(spark: SparkSession, root: str) -> DataFrame:

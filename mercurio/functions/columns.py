@@ -44,6 +44,38 @@ def parse_amount_text(col) -> Column:
     return F.translate(first_number(col), ",", ".").try_cast("double")
 
 
+def parse_amount(col) -> Column:
+    """An amount that may arrive as a number or as text, as double.
+
+    Numeric columns pass through; text yields its first signed number with a
+    comma read as decimal point, NULL without one. For JSON values, where a
+    number and a text must be told apart per row, see
+    :func:`mercurio.sources.api_pages.json_amount`.
+    """
+    c = _c(col)
+    kind = F.typeof(c)
+    numeric = kind.isin("tinyint", "smallint", "int", "bigint", "float", "double") \
+        | kind.startswith("decimal")
+    return F.when(numeric, c.try_cast("double")).otherwise(parse_amount_text(c.cast("string")))
+
+
+_SHAPES = {"date": ISO_DATE, "timestamp": ISO_DATETIME, "timestamp_ntz": ITEM_DATETIME}
+
+
+def safe_cast(col, type_name: str) -> Column:
+    """NULL instead of an error for values that do not have the type's shape.
+
+    Dates and timestamps are checked against their text shape first, because
+    Spark's casts accept partial text ('2025' as a date); numbers use
+    ``try_cast``.
+    """
+    c = _c(col)
+    shape = _SHAPES.get(type_name)
+    if shape is None:
+        return c.try_cast(type_name)
+    return F.when(c.cast("string").rlike(shape), c.try_cast(type_name))
+
+
 def parse_price(col) -> Column:
     """Scraped price text as double: first unsigned number, comma read as point."""
     return F.translate(first_number(col, UNSIGNED_NUMBER), ",", ".").try_cast("double")

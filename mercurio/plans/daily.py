@@ -218,7 +218,7 @@ def build_report(spark: SparkSession, batch: DailyBatch) -> DataFrame:
     """One row per data test: name, severity, violating rows and pass flag."""
     from mercurio.plans import jobs
     t = batch.t
-    models = jobs._models(spark, "", batch)
+    models = jobs.published_models(spark, "", batch)
     checks: dict[str, DataFrame] = {}
     checks["unique_keys"] = R.stack_metrics(*[
         Q.check_unique(models[m], c).select(F.lit(m).alias("m")) for m, c in jobs.UNIQUE_KEYS])

@@ -329,7 +329,8 @@ def idempotency_proof(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def _models(spark: SparkSession, root: str, b: DailyBatch) -> dict[str, DataFrame]:
+def published_models(spark: SparkSession, root: str, b: DailyBatch) -> dict[str, DataFrame]:
+    """Every keyed staging, snapshot and published model of a finished batch."""
     t = b.t
     pub = b.published()
     customers = R.latest_partition(t.raw_clientes)
@@ -361,7 +362,7 @@ NOT_NULL_COLUMNS = [("stg_customers", "cpf"), ("stg_customers", "cliente_id"),
 
 def unique_key_violations(spark: SparkSession, root: str) -> DataFrame:
     """Repeated key values in the nine keyed outputs of the daily build."""
-    models = _models(spark, root, _batch(spark, root))
+    models = published_models(spark, root, _batch(spark, root))
     frames = [Q.check_unique(models[m], c).select(
         F.lit(m).alias("model"), F.lit(c).alias("column_name"),
         F.col(c).cast("string").alias("value"), F.col("rows").cast("bigint").alias("rows"))
@@ -371,7 +372,7 @@ def unique_key_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def not_null_violations(spark: SparkSession, root: str) -> DataFrame:
     """NULL counts of the fourteen required columns, all fourteen always listed."""
-    models = _models(spark, root, _batch(spark, root))
+    models = published_models(spark, root, _batch(spark, root))
     models["stg_competitor_prices"] = stg_competitor_prices(spark, root)
     by_model: dict[str, list[str]] = {}
     for m, c in NOT_NULL_COLUMNS:
@@ -602,3 +603,12 @@ def restart_interrupted_run(spark: SparkSession, root: str) -> DataFrame:
         "table_name", F.col("a.rows").alias("rows_resumed"), F.col("b.rows").alias("rows_clean"),
         ((F.col("a.rows") == F.col("b.rows")) & (F.col("a.xor_checksum") == F.col("b.xor_checksum"))
          & (F.col("a.sum_checksum") == F.col("b.sum_checksum"))).alias("equal"))
+
+
+def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Daily order-line revenue per product category, over the order-line fact
+    and the product dimension of the latest catalog."""
+    b = DailyBatch(spark, root)
+    b.run(api=False, history=False)
+    products = M.dim_product(S.stg_products(R.latest_partition(b.t.raw_produtos)))
+    return RP.revenue_by_category(M.fct_order_items(b.state.items), products)

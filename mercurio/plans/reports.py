@@ -303,3 +303,25 @@ def quality_rates(items: DataFrame, api: DataFrame) -> DataFrame:
                               F.col("invalid").cast("bigint").alias("invalid")))
     out = R.stack_metrics(*frames)
     return out.withColumn("taxa_pct", C.pct_half_up(F.col("invalid"), F.col("rows")))
+
+
+def revenue_by_category(fct_items: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Daily order-line revenue per product category.
+
+    Lines are first reduced to one row per (day, product) with partial
+    aggregation, so a product holding a large share of the lines costs one
+    small row per task; only those rows meet the product dimension. A product
+    listed under several categories counts under each (the catalog is not
+    deduplicated); lines of unknown products fall under 'Não informado'.
+    """
+    per_product = fct_items.groupBy(C.business_day("data_item").alias("data"), "produto_id").agg(
+        F.count(F.lit(1)).alias("linhas"),
+        F.sum("receita").alias("receita"),
+        F.sum(F.coalesce("quantidade", F.lit(0))).alias("quantidade"))
+    cats = dim_product.select("produto_id", "categoria").distinct()
+    j = per_product.join(cats, "produto_id", "left")
+    return j.groupBy("data", C.default_label("categoria").alias("categoria")).agg(
+        F.sum("linhas").cast("bigint").alias("linhas"),
+        F.sum("receita").cast("decimal(38,9)").alias("receita"),
+        F.sum("quantidade").cast("bigint").alias("quantidade"),
+        F.count_distinct("produto_id").alias("produtos"))

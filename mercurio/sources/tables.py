@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from mercurio.schemas import RAW_SCHEMAS
+from mercurio.session import apply_job_conf
 
 
 def table_path(root: str, name: str) -> str:
@@ -32,6 +33,8 @@ class Tables:
     """Lazy access to the tables of one data folder: ``Tables(spark, root).raw_clientes``."""
 
     def __init__(self, spark: SparkSession, root: str):
+        # Business days and zone-less times are UTC whatever the caller's session says.
+        apply_job_conf(spark)
         self.spark = spark
         self.root = root
 

@@ -28,7 +28,7 @@ from mercurio.plans import reports as RP
 from mercurio.plans.runs import DailyBatch, load_dates
 from mercurio.plans import staging as S
 from mercurio.plans import prices as PR
-from mercurio.schemas import RAW_SCHEMAS
+from mercurio.schemas import QUOTE, RAW_SCHEMAS
 from mercurio.sources import ingest
 from mercurio.sources.landing import write_partition
 from mercurio.sources.tables import Tables
@@ -153,7 +153,10 @@ class DailyRun:
             st.store.publish(df, name)
 
     def checks(self, d) -> None:
-        report = build_report(self.spark, self.batch)
+        quotes_root = f"{self.raw_root}/raw_precos_concorrentes"
+        day_quotes = self.spark.read.parquet(quotes_root).where(
+            F.col("dt") == F.lit(d).cast("date")).select(*QUOTE.names)
+        report = build_report(self.spark, self.batch, day_quotes)
         path = f"{self.work}/reports/dt={d}"
         report.write.mode("overwrite").parquet(path)
         failed = [r.check_name for r in self.spark.read.parquet(path)
@@ -214,8 +217,13 @@ CHECKS = [
 ]
 
 
-def build_report(spark: SparkSession, batch: DailyBatch) -> DataFrame:
-    """One row per data test: name, severity, violating rows and pass flag."""
+def build_report(spark: SparkSession, batch: DailyBatch,
+                 quotes: DataFrame | None = None) -> DataFrame:
+    """One row per data test: name, severity, violating rows and pass flag.
+
+    ``quotes`` are the competitor quotes to check for fallback rows (default:
+    extracted from every captured page).
+    """
     from mercurio.plans import jobs
     t = batch.t
     models = jobs.published_models(spark, "", batch)
@@ -234,8 +242,8 @@ def build_report(spark: SparkSession, batch: DailyBatch) -> DataFrame:
         R.customer_bridge(R.latest_partition(t.raw_clientes)))
     checks["item_fk_rate"] = Q.check_fk_rate(batch.state.items, {
         "fk_cliente_invalido": "fk_cliente_valido", "fk_produto_invalido": "fk_produto_valido"})
-    prices = PR.stg_competitor_prices(EX.extract_prices(t.landed_price_pages))
-    checks["fallback_rows"] = prices.where(F.col("linha_via_fallback"))
+    quotes = EX.extract_prices(t.landed_price_pages) if quotes is None else quotes
+    checks["fallback_rows"] = PR.stg_competitor_prices(quotes).where(F.col("linha_via_fallback"))
     rows = [checks[name].agg(F.count(F.lit(1)).alias("violations"))
             .select(F.lit(name).alias("check_name"), F.lit(level).alias("severity"),
                     "violations") for name, level in CHECKS]

@@ -85,7 +85,7 @@ def parse_list_price(col) -> Column:
     """List price text as decimal(24,9): first signed number read strictly.
 
     A match holding a comma is not a valid decimal and fails the job, as the
-    catalog contract demands, rather than silently becoming NULL.
+    catalog rules demand, rather than silently becoming NULL.
     """
     match = first_number(col)
     return (F.when(match.contains(","),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, used by tests."""
+"""Expected SQL (DuckDB dialect): independent statements of what some jobs return, used by tests."""
 
 from __future__ import annotations
 

@@ -102,7 +102,8 @@ class DailyRun:
         self.raw_root = f"{self.work}/raw"
         self.landing = f"{self.work}/landing"
         self.progress = Progress(spark, self.work)
-        self.batch = DailyBatch(spark, source_root, work_dir=f"{self.work}/build")
+        self.batch = DailyBatch(spark, source_root, work_dir=f"{self.work}/build",
+                                stop_on_failure=True)
         self.batch.t = _LoadedTables(spark, self.raw_root, self.src)
         resume = self.progress.latest_payload()
         if resume:

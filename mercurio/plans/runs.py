@@ -9,6 +9,7 @@ dates reaches the driver.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -17,10 +18,12 @@ from mercurio.operators import relational as R
 from mercurio.operators import state as ST
 from mercurio.plans import marts as M
 from mercurio.plans import staging as S
+from mercurio.schemas import RAW_SCHEMAS
 from mercurio.session import new_run_dir
 from mercurio.sources.tables import Tables
 
 SCD2_CHECK_COLUMNS = ["nome", "email", "cidade", "estado", "segmento"]
+LOG = logging.getLogger(__name__)
 
 
 def load_dates(df: DataFrame, col: str = "dt") -> list:
@@ -101,6 +104,7 @@ class BatchState:
     api: DataFrame | None = None
     history: DataFrame | None = None
     processed: dict = field(default_factory=dict)
+    failed_steps: list = field(default_factory=list)
 
 
 def incremental_mart(t: Tables, items_state: DataFrame, api_state: DataFrame) -> DataFrame:
@@ -134,11 +138,32 @@ class DailyBatch:
     called again to replay a load; each step only ever adds new versions.
     """
 
-    def __init__(self, spark: SparkSession, root: str, work_dir: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, work_dir: str | None = None,
+                 stop_on_failure: bool = False):
         self.spark = spark
         self.t = Tables(spark, root)
+        self.stop_on_failure = stop_on_failure
         self.state = BatchState(StateStore(spark, work_dir or new_run_dir(spark, "daily-batch")))
 
+    def _ensure_empty_states(self) -> None:
+        """Give never-built state an empty table of its schema (every load failed)."""
+        from mercurio.plans import staging as S_
+        empty = self.spark.createDataFrame
+
+        def none_of(name):
+            return empty([], RAW_SCHEMAS[name])
+
+        if self.state.items is None:
+            self.state.items = empty([], S_.stg_order_items_keyed(
+                none_of("raw_itens_pedido"), R.customer_bridge(none_of("raw_clientes")),
+                none_of("raw_produtos")).schema)
+        if self.state.api is None:
+            self.state.api = empty([], S_.stg_api_orders(none_of("landed_api_pages")).schema)
+        if self.state.history is None:
+            current = S_.stg_customers(none_of("raw_clientes"))
+            self.state.history = empty([], ST.scd2_snapshot(
+                None, current, "cpf", SCD2_CHECK_COLUMNS, "1970-01-01").schema)
+
     def item_dates(self):
         return load_dates(self.t.raw_itens_pedido)
 
@@ -165,6 +190,19 @@ class DailyBatch:
         s.history = advance_history(s.store, s.history, customers_step(self.t, run_date), run_date)
         return s.history
 
+    def _step(self, name: str, run_date, fn) -> None:
+        """Run one step; with ``stop_on_failure`` off, a failing step is logged
+        and recorded, its state stays as it was, and later loads still run (each
+        load's daily run is independent of an earlier failed one)."""
+        try:
+            fn(run_date)
+        except Exception as exc:
+            if self.stop_on_failure:
+                raise
+            LOG.error("step %s of %s failed; state left unchanged: %s", name, run_date,
+                      str(exc).splitlines()[0][:500])
+            self.state.failed_steps.append((name, run_date))
+
     def run(self, dates=None, items: bool = True, api: bool = True, history: bool = True,
             publish_mart: bool = False) -> BatchState:
         """Process the given load dates (default: every load date of any source)."""
@@ -174,16 +212,18 @@ class DailyBatch:
         todo = sorted(set(dates) if dates is not None else item_dates | api_dates | cust_dates)
         for d in todo:
             if d in cust_dates:
-                self.step_history(d)
+                self._step("customer_history", d, self.step_history)
             if d in item_dates:
-                self.step_items(d)
+                self._step("stg_order_items", d, self.step_items)
             if d in api_dates:
-                self.step_api(d)
-            if publish_mart and self.state.items is not None and self.state.api is not None:
+                self._step("stg_api_orders", d, self.step_api)
+            if publish_mart:
+                self._ensure_empty_states()
                 self.state.store.publish(incremental_mart(self.t, self.state.items,
                                                           self.state.api),
                                          "mart_saude_comercial")
             self.state.processed[d] = True
+        self._ensure_empty_states()
         return self.state
 
     def published(self) -> dict[str, DataFrame]:

@@ -130,19 +130,25 @@ def _scd2_step(history: DataFrame, current: DataFrame, key: str,
     j = j.where(F.when(bad, F.raise_error(F.lit(
         "history step: a change's as_of is not after the open version's start")))
         .otherwise(F.lit(True)))
-    old_row = [F.col(f"o.{x}").alias(x) for x in data_cols]
-    new_row = [F.col(f"c.{x}").alias(x) for x in data_cols]
-    kept = j.where(F.col("_kind") == "keep").select(
-        *old_row, F.col("o.scd_id").alias("scd_id"), F.col("o.valid_from").alias("valid_from"),
-        F.col("o.valid_to").alias("valid_to"))
-    closing = j.where(F.col("_kind") == "change").select(
-        *old_row, F.col("o.scd_id").alias("scd_id"), F.col("o.valid_from").alias("valid_from"),
-        as_of_ts.alias("valid_to"))
-    opening = j.where(F.col("_kind").isin("new", "change")).select(
-        *new_row, as_of_ts.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"))
-    opening = opening.select(*data_cols, scd_id(key).alias("scd_id"), "valid_from", "valid_to")
+    # One pass over the joined rows: each key emits its kept or closed old
+    # version and/or its newly opened version.
+    null_ts = F.lit(None).cast("timestamp")
+    old_version = F.struct(
+        *[F.col(f"o.{x}").alias(x) for x in data_cols],
+        F.col("o.scd_id").alias("scd_id"), F.col("o.valid_from").alias("valid_from"),
+        F.when(F.col("_kind") == "change", as_of_ts).otherwise(F.col("o.valid_to"))
+        .alias("valid_to"))
+    new_version = F.struct(
+        *[F.col(f"c.{x}").alias(x) for x in data_cols],
+        F.lit(None).cast("string").alias("scd_id"), as_of_ts.alias("valid_from"),
+        null_ts.alias("valid_to"))
+    versions = F.array(
+        F.when(F.col("_kind").isin("keep", "change"), old_version),
+        F.when(F.col("_kind").isin("new", "change"), new_version))
+    out = j.select(F.explode(versions).alias("v")).where(F.col("v").isNotNull()).select("v.*")
+    out = out.withColumn("scd_id", F.coalesce(F.col("scd_id"), scd_id(key)))
     cols = data_cols + ["scd_id", "valid_from", "valid_to"]
-    return closed.select(*cols).unionByName(kept).unionByName(closing).unionByName(opening)
+    return closed.select(*cols).unionByName(out.select(*cols))
 
 
 def scd2_current(history: DataFrame) -> DataFrame:

@@ -179,7 +179,8 @@ def link_fingerprints(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
         return pa.table({"a": a, "b": b})
 
     routed = distinct.select("fp").mapInArrow(route, "shard long, part long, fp long, row boolean, home boolean")
-    return routed.groupBy("shard", "part").applyInArrow(search, "a long, b long")
+    # Shards are small but costly to search: a fixed number of partitions keeps them spread out.
+    return routed.repartition(shards, "shard", "part").groupBy("shard", "part").applyInArrow(search, "a long, b long")
 
 
 def _routed(shard, part, fps, row, home) -> pa.RecordBatch:

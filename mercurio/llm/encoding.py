@@ -85,21 +85,26 @@ def encode_batch(texts: pa.Array, tokenizer: bytes, lexicon: Lexicon | None = No
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(tokens, pa.int32()))
 
 
-def frequent_words(docs: DataFrame, size: int, tracked: int, text_col: str = "text") -> list[str]:
-    """About the ``size`` most frequent words of all documents, from mergeable sketches."""
+def frequent_words(docs: DataFrame, size: int, text_col: str = "text", groups: int = 64) -> list[str]:
+    """About the ``size`` most frequent words of all documents, from mergeable sketches.
+
+    Words are dealt into groups with a sketch each, so no task merges the sketches of all words.
+    """
     words = docs.select(F.explode(F.split(F.lower(F.col(text_col)), r"\s+")).alias("w")).where("w != ''")
-    top = words.selectExpr(f"approx_top_k(w, {int(size)}, {int(tracked)}) AS top").first()["top"]
-    return [row["item"] for row in top or ()]
+    each = max(1, 2 * size // groups)
+    top = words.groupBy(F.pmod(F.xxhash64("w"), F.lit(groups)).alias("g")).agg(
+        F.expr(f"approx_top_k(w, {each}, {max(1024, 4 * each)})").alias("top"))
+    ranked = top.select(F.inline("top")).orderBy(F.desc("count"), "item").limit(size)
+    return [row["item"] for row in ranked.collect()]
 
 
-def build_lexicon(docs: DataFrame, tokenizer: bytes, size: int = 10_000, tracked: int = 100_000,
-                  text_col: str = "text") -> str:
+def build_lexicon(docs: DataFrame, tokenizer: bytes, size: int = 10_000, text_col: str = "text") -> str:
     """Compile the frequent words of ``docs`` and hand the file to all executors; returns its name.
 
     The lexicon only saves time: encodings are the same with any word list.
     """
     spark = docs.sparkSession
-    words = sorted({w for raw in frequent_words(docs, size, tracked, text_col) for w in normalize(raw).split()})
+    words = sorted({w for raw in frequent_words(docs, size, text_col) for w in normalize(raw).split()})
     encoded = encode_batch(pa.array(words, pa.string()), tokenizer)
     block = compile_lexicon({w.encode(): np.asarray(i.values) for w, i in zip(words, encoded)})
     name = f"lexicon-{uuid.uuid4().hex}.bin"

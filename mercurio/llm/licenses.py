@@ -73,7 +73,7 @@ def find_notices(text: str | None, notices: tuple, max_changed: float = 0.2, tri
             continue
         # The block starts with the cue's line, or one notice before the cue in a very long line.
         start = max(text.rfind("\n", 0, cue.start()) + 1, done, cue.start() - longest)
-        block = text[start:cue.start() + longest]
+        block = text[start:cue.start() + longest * 5 // 4]  # room for added words
         data = block.lower().encode("utf-8", "replace")
         size = len(plain.compress(data))
         saved = [size - len(c.compress(data)) for c in primed]

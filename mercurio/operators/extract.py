@@ -12,6 +12,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from mercurio.functions import columns as C
 from mercurio.schemas import QUOTE
 from mercurio.session import ship_package
 
@@ -28,7 +29,7 @@ NO_STRATEGY = "nenhuma"
 def _arrow_schema():
     return pa.schema([
         ("page_id", pa.int64()), ("dt", pa.date32()), ("row_no", pa.int32()),
-        ("produto_nome", pa.string()), ("categoria", pa.string()), ("preco", pa.float64()),
+        ("produto_nome", pa.string()), ("categoria", pa.string()), ("preco", pa.string()),
         ("concorrente", pa.string()), ("disponibilidade", pa.string()),
         ("_parser_strategy", pa.string()), ("url", pa.string()), ("html_chars", pa.int64()),
     ])
@@ -63,7 +64,16 @@ def parse_pages(pages: DataFrame, strategies=("A", "B", "C", "fallback"),
     """Quote rows and 'nenhuma' markers for every landed page row (copies included)."""
     ship_package(pages.sparkSession)
     src = pages.select("page_id", "dt", "url", "html")
-    return src.mapInArrow(_make_extractor(tuple(strategies), first_only), EXTRACT_SCHEMA)
+    raw = T.StructType([T.StructField(f.name, T.StringType() if f.name == "preco" else f.dataType)
+                        for f in EXTRACT_SCHEMA.fields])
+    cells = src.mapInArrow(_make_extractor(tuple(strategies), first_only), raw)
+    # The page step returns cell texts; prices and combined item texts are read here.
+    combined = F.col("_parser_strategy") == "C"
+    item = C.split_name_category("produto_nome")
+    return cells.withColumns({
+        "produto_nome": F.when(combined, item["name"]).otherwise(F.col("produto_nome")),
+        "categoria": F.when(combined, item["category"]).otherwise(F.col("categoria")),
+        "preco": C.parse_price("preco")}).select(*EXTRACT_SCHEMA.names)
 
 
 def quotes(parsed: DataFrame) -> DataFrame:
@@ -94,17 +104,13 @@ def unparsed_pages(pages: DataFrame) -> DataFrame:
     return unparsed(parse_pages(pages))
 
 
-def fallback_check(parsed: DataFrame, pages: DataFrame) -> DataFrame:
-    """Per collection day: quotes, fallback rows, unparsed pages and a warning flag."""
-    q = quotes(parsed)
-    u = unparsed(parsed)
-    days = pages.select("dt").distinct()
-    qa = q.groupBy("dt").agg(F.count(F.lit(1)).alias("quotes"),
-                             F.count_if(F.col("_parser_strategy") == "fallback")
-                             .alias("fallback_rows"))
-    ua = u.groupBy("dt").agg(F.count(F.lit(1)).alias("unparsed_pages"))
-    out = days.join(qa, "dt", "left").join(ua, "dt", "left")
-    return out.select(
-        "dt", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-                for c in ("quotes", "fallback_rows", "unparsed_pages")]) \
-        .withColumn("warn", F.col("fallback_rows") > 0)
+def fallback_check(parsed: DataFrame) -> DataFrame:
+    """Per collection day: quotes, fallback rows, unparsed pages and a warning flag.
+
+    Every page leaves a quote or a marker, so one pass over the parsed rows finds all days.
+    """
+    rows = parsed.select("dt", "page_id", "row_no", "_parser_strategy").dropDuplicates(["page_id", "row_no"])
+    missing = F.col("_parser_strategy") == NO_STRATEGY
+    return rows.groupBy("dt").agg(
+        F.count_if(~missing).alias("quotes"), F.count_if(F.col("_parser_strategy") == "fallback").alias("fallback_rows"),
+        F.count_if(missing).alias("unparsed_pages")).withColumn("warn", F.col("fallback_rows") > 0)

@@ -126,10 +126,12 @@ def _scd2_step(history: DataFrame, current: DataFrame, key: str,
                      .when(~has_c, F.lit("keep"))
                      .when(changed, F.lit("change"))
                      .otherwise(F.lit("keep")))
-    bad = (F.col("_kind") == "change") & (F.col("o.valid_from") >= as_of_ts)
+    # A backdated load is refused as a whole: a single newer open version shows it.
+    # Replaying the newest load changes nothing and passes.
+    newest = history.where(F.col("valid_to").isNull()).agg(F.max("valid_from")).scalar()
+    bad = (newest > as_of_ts) | (F.col("_kind").isin("new", "change") & (newest >= as_of_ts))
     j = j.where(F.when(bad, F.raise_error(F.lit(
-        "history step: a change's as_of is not after the open version's start")))
-        .otherwise(F.lit(True)))
+        "history step: as_of is not after the open version's start"))).otherwise(F.lit(True)))
     # One pass over the joined rows: each key emits its kept or closed old
     # version and/or its newly opened version.
     null_ts = F.lit(None).cast("timestamp")

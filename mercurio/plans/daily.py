@@ -2,13 +2,17 @@
 
 Stages of one load date, in order:
 
-1. ``ingest``: land and load the relational snapshots, the API pull and the
-   day's captured price pages as raw partitions (each replaces only its day);
+1. ``ingest``: land and load the relational snapshots and the API pull as raw
+   partitions (each replaces only its day);
 2. ``staging``: merge the day's order lines and API orders into keyed state;
 3. ``snapshot``: advance the type 2 customer history;
 4. ``marts``: publish the dimensions, facts and the commercial-health mart;
 5. ``checks``: run every data test and write the day's report.
 
+Captured price pages arrive on more days than the other sources. Before the first
+date all collection days not loaded yet are read in one pass, each into its own raw
+partition, and days without another load get a report of their price checks alone.
+
 After a stage succeeds a small progress marker is written. A run restarted
 with the same work folder skips the stages already marked and continues with
 the state versions they recorded, so nothing is loaded twice or lost.
@@ -30,8 +34,8 @@ from mercurio.plans import staging as S
 from mercurio.plans import prices as PR
 from mercurio.schemas import QUOTE, RAW_SCHEMAS
 from mercurio.sources import ingest
-from mercurio.sources.landing import write_partition
 from mercurio.sources.tables import Tables
+from mercurio.storage import child_names, written
 
 LOG = logging.getLogger(__name__)
 
@@ -66,11 +70,12 @@ class Progress:
         out.close()
 
     def latest_payload(self) -> dict:
-        """The payload of the newest marker (state versions to resume from)."""
+        """The payload of the marker written last (state versions to resume from)."""
         p = self._Path(self.root)
         if not self.fs.exists(p):
             return {}
-        names = sorted(st.getPath().getName() for st in self.fs.listStatus(p))
+        names = [name for _, name in sorted((st.getModificationTime(), st.getPath().getName())
+                                            for st in self.fs.listStatus(p))]
         if not names:
             return {}
         stream = self.fs.open(self._Path(f"{self.root}/{names[-1]}"))
@@ -94,7 +99,7 @@ class DailyRun:
     are only logged.
     """
 
-    def __init__(self, spark: SparkSession, source_root: str, work: str, strict: bool = False):
+    def __init__(self, spark: SparkSession, source_root: str, work: str, strict: bool = True):
         self.spark = spark
         self.strict = strict
         self.src = Tables(spark, source_root)
@@ -120,6 +125,8 @@ class DailyRun:
     # -- stages
     def ingest(self, d) -> None:
         for name, source in RELATIONAL.items():
+            if d not in load_dates(getattr(self.src, name)):
+                continue
             day = R.partition_at(getattr(self.src, name), d)
             _, m = ingest.load_source_snapshot(self.spark, day, d, self.landing,
                                                f"{self.raw_root}/{name}", source)
@@ -128,9 +135,27 @@ class DailyRun:
         gaps = RP.api_page_completeness(R.partition_at(pages, d))
         ingest.ingest_api_orders(self.spark, pages, d, self.landing,
                                  f"{self.raw_root}/raw_pedidos_api", gaps)
-        prices = R.partition_at(self.src.landed_price_pages, d)
-        parsed = EX.parse_pages(prices)
-        write_partition(EX.quotes(parsed), f"{self.raw_root}/raw_precos_concorrentes", d)
+
+    def ingest_prices(self, dates) -> None:
+        """Load the quotes of every collection day without a report of its price checks yet."""
+        reported = {n.removeprefix("dt=") for n in child_names(self.spark, f"{self.work}/price_reports")}
+        pages = self.src.landed_price_pages
+        days = [d for d in load_dates(pages) if str(d) not in reported]
+        if not days:
+            return
+        parsed = written(EX.parse_pages(pages.where(F.col("dt").isin(days))), "parsed-pages")
+
+        def load(df: DataFrame, path: str) -> None:
+            df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(path)
+
+        load(EX.quotes(parsed), f"{self.raw_root}/raw_precos_concorrentes")
+        load(EX.unparsed(parsed), f"{self.raw_root}/unparsed_price_pages")
+        found = EX.fallback_check(parsed).unpivot(
+            ["dt"], ["fallback_rows", "unparsed_pages"], "check_name", "violations")
+        found = found.select("check_name", F.lit("warn").alias("severity"), "violations",
+                             (F.col("violations") == 0).alias("passed"), "dt")
+        load(found.where(~F.col("dt").isin(list(dates))), f"{self.work}/reports")
+        load(found, f"{self.work}/price_reports")
 
     def staging(self, d) -> None:
         if d in set(load_dates(self.batch.t.raw_itens_pedido)):
@@ -152,12 +177,24 @@ class DailyRun:
             return
         for name, df in self.batch.published().items():
             st.store.publish(df, name)
+        st.store.publish(RP.mart_headline(self.published()["commercial_health_incremental"]), "mart_headline")
+
+    def load_checks(self, d) -> DataFrame:
+        """Did everything that was sent that day arrive: row counts, API pages, and failed pages in a row."""
+        on_day = F.col("dt") == F.lit(d).cast("date")
+        raw = {source: getattr(self.batch.t, name) for name, source in RELATIONAL.items()}
+        found = {
+            "load_reconciliation": RP.load_reconciliation(raw, self.src.load_reports).where(on_day & ~F.col("passed")),
+            "api_page_completeness": RP.api_page_completeness(R.partition_at(self.src.landed_api_pages, d)),
+            "api_pull_circuit_breaker": RP.api_pull_circuit_breaker(self.src.api_request_log.where(on_day)).where("refused"),
+        }
+        return R.stack_metrics(*[_summary(rows, name, "error") for name, rows in found.items()])
 
     def checks(self, d) -> None:
         quotes_root = f"{self.raw_root}/raw_precos_concorrentes"
         day_quotes = self.spark.read.parquet(quotes_root).where(
             F.col("dt") == F.lit(d).cast("date")).select(*QUOTE.names)
-        report = build_report(self.spark, self.batch, day_quotes)
+        report = build_report(self.spark, self.batch, day_quotes).unionByName(self.load_checks(d))
         path = f"{self.work}/reports/dt={d}"
         report.write.mode("overwrite").parquet(path)
         failed = [r.check_name for r in self.spark.read.parquet(path)
@@ -175,6 +212,7 @@ class DailyRun:
         """Run every stage of every load date (or of ``dates``), skipping stages
         already marked done unless ``force``. ``stop_after=(date, stage)`` ends
         the run after that stage, as a scheduler does when a run is cut short."""
+        self.ingest_prices(self.dates())
         for d in (dates or self.dates()):
             for stage in STAGES:
                 if not force and self.progress.done(d, stage):
@@ -215,6 +253,7 @@ CHECKS = [
     ("unique_keys", "error"), ("not_null", "error"), ("order_status_accepted_values", "error"),
     ("mart_grain", "error"), ("scd2_overlap", "error"), ("scd2_same_start", "error"),
     ("bridge_function", "error"), ("item_fk_rate", "warn"), ("fallback_rows", "warn"),
+    ("refused_loads", "error"),
 ]
 
 
@@ -245,8 +284,12 @@ def build_report(spark: SparkSession, batch: DailyBatch,
         "fk_cliente_invalido": "fk_cliente_valido", "fk_produto_invalido": "fk_produto_valido"})
     quotes = EX.extract_prices(t.landed_price_pages) if quotes is None else quotes
     checks["fallback_rows"] = PR.stg_competitor_prices(quotes).where(F.col("linha_via_fallback"))
-    rows = [checks[name].agg(F.count(F.lit(1)).alias("violations"))
-            .select(F.lit(name).alias("check_name"), F.lit(level).alias("severity"),
-                    "violations") for name, level in CHECKS]
-    report = R.stack_metrics(*rows)
-    return report.withColumn("passed", F.col("violations") == 0)
+    checks["refused_loads"] = spark.range(len(batch.state.failed_steps))
+    return R.stack_metrics(*[_summary(checks[name], name, level) for name, level in CHECKS])
+
+
+def _summary(violations: DataFrame, name: str, severity: str) -> DataFrame:
+    """One report row for the violating rows of a check."""
+    return violations.agg(F.count(F.lit(1)).alias("violations")).select(
+        F.lit(name).alias("check_name"), F.lit(severity).alias("severity"), "violations",
+        (F.col("violations") == 0).alias("passed"))

@@ -455,7 +455,7 @@ def unparsed_price_pages(spark: SparkSession, root: str) -> DataFrame:
 def fallback_quote_check(spark: SparkSession, root: str) -> DataFrame:
     """Per collection day: quotes, fallback-only quotes and unparsed pages."""
     pages = _price_pages(spark, root)
-    return EX.fallback_check(EX.parse_pages(pages), pages)
+    return EX.fallback_check(EX.parse_pages(pages))
 
 
 def ingest_competitor_prices(spark: SparkSession, root: str, run_date=None,
@@ -587,15 +587,15 @@ def restart_interrupted_run(spark: SparkSession, root: str) -> DataFrame:
     resume it from its progress markers in a new process-like run object, and
     compare its published tables with an uninterrupted run."""
     work = new_run_dir(spark, "restart")
-    first = DailyRun(spark, root, work)
+    first = DailyRun(spark, root, work, strict=False)
     days = first.dates()
     try:
         first.run(stop_after=(days[-1], "staging"))
     except StopRequested:
         LOG.info("run stopped after staging of %s; resuming", days[-1])
-    resumed = DailyRun(spark, root, work)
+    resumed = DailyRun(spark, root, work, strict=False)
     resumed.run()
-    clean = DailyRun(spark, root, new_run_dir(spark, "restart-clean"))
+    clean = DailyRun(spark, root, new_run_dir(spark, "restart-clean"), strict=False)
     clean.run()
     a = FP.fingerprints(resumed.published()).alias("a")
     b = FP.fingerprints(clean.published()).alias("b")

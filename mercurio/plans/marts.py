@@ -45,7 +45,7 @@ def fct_order_items(items_state: DataFrame) -> DataFrame:
 def fct_api_orders(api_state: DataFrame, bridge: DataFrame, products: DataFrame) -> DataFrame:
     """API order fact, flagged again on every run against the current registers."""
     f = R.resolve_customer(api_state, bridge)
-    f = R.flag_product_fk(f, products.select("produto_id"))
+    f = R.flag_key_exists(f, products, "produto_id", "fk_produto_valido")
     f = f.withColumn("quantidade_valida", C.quantity_valid("quantidade")) \
         .withColumn("receita", C.line_revenue("quantidade", "valor_unitario"))
     return f.select(*FCT_API_COLUMNS)

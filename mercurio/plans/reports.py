@@ -236,10 +236,6 @@ def mart_headline(mart: DataFrame) -> DataFrame:
         F.min("data").alias("primeiro_dia"), F.max("data").alias("ultimo_dia"))
 
 
-def _loss_row(source: str, column: str, raw: F.Column, typed: F.Column):
-    return (source, column, raw, typed)
-
-
 def typing_loss(customers_load: DataFrame, products_load: DataFrame, items_load: DataFrame,
                 pages_load: DataFrame) -> DataFrame:
     """Values that defensive typing turned into NULL, per source column."""

@@ -131,6 +131,10 @@ def published_tables(t: Tables, state: BatchState) -> dict[str, DataFrame]:
     }
 
 
+# What the errors of refused loads say.
+REFUSED_LOAD = ("NULL or repeated", "order without pedido_id", "differing orders share a pedido_id")
+
+
 class DailyBatch:
     """The daily batch over every load in date order, with persisted state.
 
@@ -191,13 +195,13 @@ class DailyBatch:
         return s.history
 
     def _step(self, name: str, run_date, fn) -> None:
-        """Run one step; with ``stop_on_failure`` off, a failing step is logged
-        and recorded, its state stays as it was, and later loads still run (each
-        load's daily run is independent of an earlier failed one)."""
+        """Run one step. With ``stop_on_failure`` off, a load whose rows are refused
+        (a NULL or repeated key, conflicting orders) is recorded as failed, its state
+        stays as it was, and later loads still run. Any other error is raised."""
         try:
             fn(run_date)
         except Exception as exc:
-            if self.stop_on_failure:
+            if self.stop_on_failure or not any(m in str(exc) for m in REFUSED_LOAD):
                 raise
             LOG.error("step %s of %s failed; state left unchanged: %s", name, run_date,
                       str(exc).splitlines()[0][:500])

@@ -47,7 +47,8 @@ def apply_job_conf(spark: SparkSession) -> None:
         try:
             spark.conf.set(key, value)
         except Exception:  # static or locked settings stay as the cluster set them
-            pass
+            if key == "spark.sql.session.timeZone" and spark.conf.get(key) != value:
+                raise  # another zone would shift business days
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -73,10 +74,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder for one run's persisted tables."""
     root = checkpoint_root(spark)
-    path = f"{root}/mercurio/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{root}/mercurio/{name}-{uuid.uuid4().hex[:12]}"
 
 
 _SHIPPED: set[str] = set()

@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from mercurio.schemas import RAW_SCHEMAS
 from mercurio.session import apply_job_conf
+from mercurio.storage import exists
 
 
-def table_path(root: str, name: str) -> str:
-    """``<root>/<name>.parquet`` when it exists, else the ``<root>/<name>`` folder."""
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """``<root>/<name>.parquet`` when it exists in its store, else the ``<root>/<name>`` folder."""
     root = root.rstrip("/")
     candidate = f"{root}/{name}.parquet"
-    local = candidate.replace("file:", "")
-    if "://" in candidate and not candidate.startswith("file:"):
-        return candidate
-    return candidate if os.path.exists(local) else f"{root}/{name}"
+    return candidate if exists(spark, candidate) else f"{root}/{name}"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -26,7 +22,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     schema = RAW_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    return reader.parquet(table_path(spark, root, name))
 
 
 class Tables:

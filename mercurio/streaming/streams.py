@@ -73,7 +73,7 @@ def _stream_source(spark: SparkSession, root: str, name: str, schema, files_per_
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(stream_path(table_path(root, name)))
+    return reader.parquet(stream_path(table_path(spark, root, name)))
 
 
 def stream_path(path: str) -> str:

@@ -178,7 +178,8 @@ def link_fingerprints(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
         a, b = linked_groups(fps[row.astype(bool)], fps[column.astype(bool)], max_bits)
         return pa.table({"a": a, "b": b})
 
-    routed = distinct.select("fp").mapInArrow(route, "shard long, part long, fp long, row boolean, home boolean")
+    # Few bytes but much routing: spread the fingerprints before it.
+    routed = distinct.select("fp").repartition(shards, "fp").mapInArrow(route, "shard long, part long, fp long, row boolean, home boolean")
     # Shards are small but costly to search: a fixed number of partitions keeps them spread out.
     return routed.repartition(shards, "shard", "part").groupBy("shard", "part").applyInArrow(search, "a long, b long")
 

@@ -69,9 +69,19 @@ def flag_product_fk(fact: DataFrame, products: DataFrame, key: str = "produto_id
     return joined.withColumn(flag, F.col("_p_id").isNotNull()).drop("_p_id")
 
 
-def flag_key_exists(fact: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
-    """Existence flag that never multiplies rows: joins against distinct keys."""
-    k = keys.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+def distinct_keys(keys: DataFrame, key: str) -> DataFrame:
+    """The different non-NULL values of one key column."""
+    return keys.select(key).where(F.col(key).isNotNull()).distinct()
+
+
+def flag_key_exists(fact: DataFrame, keys: DataFrame, key: str, flag: str,
+                    keys_are_distinct: bool = False) -> DataFrame:
+    """Existence flag that never multiplies rows: joins against distinct keys.
+
+    An aggregate right before the join keeps Spark from splitting a hot key's rows;
+    where that matters, write :func:`distinct_keys` first and say so.
+    """
+    k = (keys if keys_are_distinct else distinct_keys(keys, key)).select(F.col(key).alias("_k"))
     joined = fact.join(k, fact[key] == k["_k"], "left")
     return joined.withColumn(flag, F.col("_k").isNotNull()).drop("_k")
 

@@ -46,6 +46,14 @@ def merge_upsert(target: DataFrame, batch: DataFrame, key: str | Sequence[str],
     return kept.unionByName(batch)
 
 
+def check_unique_key(df: DataFrame, keys: Sequence[str] | str, what: str = "batch") -> None:
+    """Raise when a key of a written table is NULL or repeated."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    if not counts.where(" or ".join([f"`{k}` is null" for k in keys] + ["_n > 1"])).isEmpty():
+        raise ValueError(f"{what}: NULL or repeated {', '.join(keys)}")
+
+
 def require_unique_key(df: DataFrame, keys: Sequence[str] | str, what: str = "batch") -> DataFrame:
     """Pass rows through, failing the job when a key is NULL or repeated.
 

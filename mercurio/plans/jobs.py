@@ -18,17 +18,19 @@ from mercurio.operators import fingerprint as FP
 from mercurio.operators import profile as PF
 from mercurio.operators import quality as Q
 from mercurio.operators import state as ST
+from mercurio.plans import changes as CH
 from mercurio.plans import marts as M
 from mercurio.plans import prices as PR
 from mercurio.plans import reports as RP
 from mercurio.plans import staging as S
 from mercurio.plans.daily import DailyRun, StopRequested, build_report
-from mercurio.plans.runs import DailyBatch, StateStore
+from mercurio.plans.runs import DailyBatch, StateStore, incremental_mart, load_dates
 from mercurio.session import new_run_dir
 from mercurio.schemas import QUOTE, RAW_PEDIDOS_API
 from mercurio.sources import ingest as IN
 from mercurio.sources.landing import publish_table, write_partition
 from mercurio.sources.tables import Tables
+from mercurio.storage import written
 from mercurio.streaming import streams
 
 LOG = logging.getLogger(__name__)
@@ -96,55 +98,59 @@ def stg_api_orders(spark: SparkSession, root: str) -> DataFrame:
     return S.stg_api_orders(R.latest_partition(Tables(spark, root).landed_api_pages))
 
 
-def full_refresh_order_items(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Rebuild the order-line state from the latest load alone.
+def full_refresh_order_items(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Rebuild the order-line state in ``state_dir`` from the latest load alone.
 
     The new state is written to a fresh folder and only then becomes current,
     so the old state stays readable until the new one is complete; a NULL or
     repeated item_id fails the refresh before anything is replaced.
     """
     t = Tables(spark, root)
+    newest = t.raw_itens_pedido.agg(F.max("dt")).first()[0]
     customers, products, items, _ = _latest(t)
-    batch = S.require_unique_key(
-        S.stg_order_items_keyed(items, R.customer_bridge(customers), products),
-        "item_id", "order-line load")
-    store = StateStore(spark, out or new_run_dir(spark, "full-refresh"))
-    return store.write(ST.full_refresh(batch), "stg_order_items")
+    batch = written(S.stg_order_items_keyed(items, R.customer_bridge(customers),
+                                            R.distinct_keys(products, "produto_id")), "order-line-refresh")
+    ST.check_unique_key(batch, "item_id", "order-line load")
+    store = StateStore(spark, state_dir or new_run_dir(spark, "full-refresh"))
+    return store.write(ST.full_refresh(batch), "stg_order_items", newest, refresh=True)
 
 
-def stg_order_items_incremental(spark: SparkSession, root: str) -> DataFrame:
+# The jobs below keep their state in ``state_dir`` (default: a new folder) and, given the
+# folder of an earlier run, process only the loads that arrived since.
+
+def stg_order_items_incremental(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Order-line state after merging every load in date order."""
-    return DailyBatch(spark, root).run(api=False, history=False).items
+    return DailyBatch(spark, root, state_dir).run(api=False, history=False).items
 
 
-def stg_api_orders_incremental(spark: SparkSession, root: str) -> DataFrame:
+def stg_api_orders_incremental(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """API-order state after merging every pull in date order (newest pull wins)."""
-    return DailyBatch(spark, root).run(items=False, history=False).api
+    return DailyBatch(spark, root, state_dir).run(items=False, history=False).api
 
 
-def customer_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+def customer_history_scd2(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Type 2 customer history after every register load."""
-    return DailyBatch(spark, root).run(items=False, api=False).history
+    return DailyBatch(spark, root, state_dir).run(items=False, api=False).history
 
 
-def dim_customer(spark: SparkSession, root: str) -> DataFrame:
+def dim_customer(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Current customer per document, written as a replaced table."""
-    b = DailyBatch(spark, root)
+    b = DailyBatch(spark, root, state_dir)
     b.run(items=False, api=False)
     return b.state.store.publish(M.dim_customer(b.state.history), "dim_cliente")
 
 
-def fct_order_items(spark: SparkSession, root: str) -> DataFrame:
+def fct_order_items(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Order-line fact over the merged state, written as a replaced table."""
-    b = DailyBatch(spark, root)
+    b = DailyBatch(spark, root, state_dir)
     b.run(api=False, history=False)
     return b.state.store.publish(M.fct_order_items(b.state.items), "fct_itens_pedido")
 
 
-def fct_api_orders(spark: SparkSession, root: str) -> DataFrame:
+def fct_api_orders(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """API order fact over the merged state, flagged against the latest registers."""
     t = Tables(spark, root)
-    b = DailyBatch(spark, root)
+    b = DailyBatch(spark, root, state_dir)
     b.run(items=False, history=False)
     products = S.stg_products(R.latest_partition(t.raw_produtos))
     bridge = R.customer_bridge(R.latest_partition(t.raw_clientes))
@@ -152,11 +158,82 @@ def fct_api_orders(spark: SparkSession, root: str) -> DataFrame:
     return b.state.store.publish(fact, "fct_pedidos_api")
 
 
-def commercial_health_incremental(spark: SparkSession, root: str) -> DataFrame:
+def commercial_health_incremental(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """The mart as it stands after the daily batch ran on every load in order."""
-    b = DailyBatch(spark, root)
-    b.run(history=False, publish_mart=True)
-    return spark.read.parquet(f"{b.state.store.root}/published/mart_saude_comercial")
+    b = DailyBatch(spark, root, state_dir)
+    b.run(history=False)
+    return b.state.store.publish(incremental_mart(b.t, b.state.items, b.state.api), "mart_saude_comercial")
+
+
+# ---------------------------------------------------------------- what changed between loads
+
+def api_field_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Fields and value types of each API pull's orders beside the previous pull's."""
+    return CH.api_field_drift(Tables(spark, root).landed_api_pages)
+
+
+def competitor_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every price move of a competitor's product between the days it was quoted."""
+    return CH.competitor_price_changes(stg_competitor_prices(spark, root))
+
+
+def customer_history_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Customer versions opened, closed and left unchanged by each register load."""
+    return CH.customer_history_changes(customer_history_scd2(spark, root), Tables(spark, root).raw_clientes)
+
+
+def customer_sales_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines and API orders per tax document, beside the customer's profile."""
+    published = _batch(spark, root).published()
+    return CH.customer_sales_summary(published["dim_customer"], published["fct_order_items"],
+                                     published["fct_api_orders"])
+
+
+def mart_restatements(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Business days whose published count or revenue a later load changed.
+
+    The daily figures are written after each load and compared load by load.
+    """
+    b = DailyBatch(spark, root, state_dir or new_run_dir(spark, "mart-restatements"))
+    figures = f"{b.state.store.root}/daily_figures"
+
+    def keep_figures(load, state) -> None:
+        write_partition(CH.daily_figures(M.with_revenue(state.items), M.with_revenue(state.api)), figures, load)
+
+    b.run(history=False, after_load=keep_figures)
+    loads = sorted(set(b.item_dates()) | set(b.api_dates()))
+    return CH.mart_restatements(spark.read.schema(CH.FIGURES).parquet(figures) if loads
+                                else spark.createDataFrame([], CH.FIGURES), loads)
+
+
+def backfill_missed_load(spark: SparkSession, root: str, missed=None, out: str | None = None) -> DataFrame:
+    """Load the day ``missed`` after all later ones and report what that changed.
+
+    ``missed`` defaults to the second newest order-line load. All other loads are
+    processed first. Then that day's raw partitions are written, the stored state
+    and history go back to just before it and take in its rows and the later loads
+    again, and the published tables are replaced.
+    """
+    source = Tables(spark, root)
+    if missed is None:
+        newest = load_dates(source.raw_itens_pedido)[-2:]
+        missed = newest[0] if newest else None
+    out = out or new_run_dir(spark, "backfill")
+    raw = ["raw_clientes", "raw_produtos", "raw_itens_pedido", "landed_api_pages"]
+    on_day = F.col("dt").eqNullSafe(F.lit(missed).cast("date"))
+    for name in raw:
+        getattr(source, name).where(~on_day).write.partitionBy("dt").parquet(f"{out}/raw/{name}")
+    tables = {}
+    for stage in ("before", "after"):
+        if stage == "after" and missed is not None:
+            for name in raw:
+                write_partition(getattr(source, name).where(on_day), f"{out}/raw/{name}", missed)
+        batch = DailyBatch(spark, f"{out}/raw", f"{out}/build")
+        batch.run()
+        models = batch.published() | {"customer_history_scd2": batch.state.history}
+        tables[stage] = {name: publish_table(spark, df, f"{out}/{stage}/{name}") for name, df in models.items()}
+    return R.stack_metrics(*[CH.table_changes(name, tables["before"][name], tables["after"][name])
+                             for name in sorted(tables["after"])])
 
 
 # ---------------------------------------------------------------- ingestion reports
@@ -470,7 +547,7 @@ def ingest_competitor_prices(spark: SparkSession, root: str, run_date=None,
         run_date = pages.agg(F.max("dt")).first()[0]
     day = R.partition_at(pages, run_date)
     out = out or new_run_dir(spark, "ingest-competitor-prices")
-    parsed = StateStore(spark, out).write(EX.parse_pages(day), "parsed_pages")
+    parsed = written(EX.parse_pages(day), "parsed-pages")
     EX.unparsed(parsed).write.mode("overwrite").parquet(f"{out}/unparsed_pages/dt={run_date}")
     quotes = EX.quotes(parsed)
     fallback_rows = quotes.where(F.col("_parser_strategy") == "fallback").count()

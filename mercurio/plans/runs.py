@@ -9,6 +9,7 @@ dates reaches the driver.
 
 from __future__ import annotations
 
+import json
 import logging
 from dataclasses import dataclass, field
 
@@ -21,6 +22,7 @@ from mercurio.plans import staging as S
 from mercurio.schemas import RAW_SCHEMAS
 from mercurio.session import new_run_dir
 from mercurio.sources.tables import Tables
+from mercurio.storage import child_names, commit_bytes, read_bytes, written
 
 SCD2_CHECK_COLUMNS = ["nome", "email", "cidade", "estado", "segmento"]
 LOG = logging.getLogger(__name__)
@@ -32,26 +34,60 @@ def load_dates(df: DataFrame, col: str = "dt") -> list:
 
 
 class StateStore:
-    """Versioned Parquet folders for one run's persisted tables."""
+    """Versioned Parquet tables under one folder, kept from run to run.
+
+    A version counts once its commit file ``<root>/_commits/<name>/<version>.json``
+    exists; the file names the load the version was built from. Versions are never
+    overwritten, so readers of an older one are not disturbed, and an interrupted
+    write leaves only a folder that nothing refers to. Older versions let a missed
+    load be put in its place later; how long to keep them is up to the storage's
+    retention rule.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.versions: dict[str, int] = {}
+        for name in child_names(spark, f"{self.root}/_commits"):
+            self.versions[name] = max(self.commits(name), default=0)
 
     def path(self, name: str, version: int | None = None) -> str:
         v = self.versions.get(name, 0) if version is None else version
         return f"{self.root}/{name}/v={v:05d}"
 
-    def write(self, df: DataFrame, name: str) -> DataFrame:
+    def commits(self, name: str) -> dict[int, dict]:
+        """What each committed version of ``name`` was built from: the ``load`` date,
+        and whether that load alone made up the whole state (``refresh``)."""
+        folder = f"{self.root}/_commits/{name}"
+        return {int(f.removesuffix(".json")): json.loads(read_bytes(self.spark, f"{folder}/{f}"))
+                for f in child_names(self.spark, folder) if f.endswith(".json")}
+
+    def lacks(self, name: str, load) -> bool:
+        """Whether ``load`` is still to be processed: neither built into a version nor
+        made obsolete by a later refresh."""
+        return not any(c["load"] is not None and (c["load"] == str(load) or c["refresh"] and c["load"] > str(load))
+                       for c in self.commits(name).values())
+
+    def read(self, name: str) -> DataFrame | None:
+        """The current version of ``name``, if there is one."""
+        return self.spark.read.parquet(self.path(name)) if self.versions.get(name) else None
+
+    def write(self, df: DataFrame, name: str, load=None, refresh: bool = False) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return it read back."""
-        version = self.versions.get(name, 0) + 1
-        path = self.path(name, version)
-        # A version no marker points to yet may be a leftover of an interrupted
-        # write, so it is safe to replace.
-        df.write.mode("overwrite").parquet(path)
+        taken = [int(v.removeprefix("v=")) for v in child_names(self.spark, f"{self.root}/{name}")
+                 if v.startswith("v=")]
+        version = max(taken, default=0) + 1
+        df.write.parquet(self.path(name, version))
+        commit_bytes(self.spark, f"{self.root}/_commits/{name}/{version:05d}.json",
+                     json.dumps({"load": None if load is None else str(load), "refresh": refresh}).encode())
         self.versions[name] = version
-        return self.spark.read.parquet(path)
+        return self.read(name)
+
+    def rewind(self, name: str, load) -> DataFrame | None:
+        """Go back to ``name`` as it was before ``load``; the next write continues from there."""
+        earlier = [v for v, c in self.commits(name).items() if c["load"] is not None and c["load"] < str(load)]
+        self.versions[name] = max(earlier, default=0)
+        return self.read(name)
 
     def publish(self, df: DataFrame, name: str) -> DataFrame:
         """Write a published table, replacing the previous one of this run."""
@@ -62,11 +98,16 @@ class StateStore:
 
 def order_items_step(t: Tables, run_date) -> DataFrame:
     """One load of order lines built as keyed state, judged against the
-    registers of the same load date (or their greatest earlier one)."""
+    registers of the same load date (or their greatest earlier one).
+
+    The distinct register keys are written first: joined as plain tables, a hot
+    customer's or product's lines can be split over several tasks.
+    """
     items = R.partition_at(t.raw_itens_pedido, run_date)
     customers = R.partition_as_of(t.raw_clientes, run_date)
     products = R.partition_as_of(t.raw_produtos, run_date)
-    return S.stg_order_items_keyed(items, R.customer_bridge(customers), products)
+    return S.stg_order_items_keyed(items, written(R.customer_bridge(customers), "customer-keys"),
+                                   written(R.distinct_keys(products, "produto_id"), "product-keys"))
 
 
 def api_orders_step(t: Tables, run_date) -> DataFrame:
@@ -80,19 +121,23 @@ def customers_step(t: Tables, run_date) -> DataFrame:
 
 
 def advance_keyed(store: StateStore, name: str, state: DataFrame | None, batch: DataFrame,
-                  key: str) -> DataFrame:
+                  key: str, load=None) -> DataFrame:
     """Merge a batch into keyed state and persist the result; a NULL or
-    repeated batch key fails the step before anything is persisted."""
-    if state is None:
-        state = store.spark.createDataFrame([], batch.schema)
-    return store.write(ST.merge_upsert(state, batch, key, require_unique=True), name)
+    repeated batch key fails the step before anything is persisted.
+
+    The batch is built and written once; the key check and the merge read that copy.
+    """
+    batch = written(batch, f"{name}-batch")
+    ST.check_unique_key(batch, key)
+    merged = batch if state is None else ST.merge_upsert(state, batch, key)
+    return store.write(merged, name, load)
 
 
 def advance_history(store: StateStore, history: DataFrame | None, current: DataFrame,
                     run_date) -> DataFrame:
     """One type 2 step of the customer history, persisted."""
     nxt = ST.scd2_snapshot(history, current, "cpf", SCD2_CHECK_COLUMNS, run_date)
-    return store.write(nxt, "customer_history")
+    return store.write(nxt, "customer_history", run_date)
 
 
 @dataclass
@@ -103,7 +148,6 @@ class BatchState:
     items: DataFrame | None = None
     api: DataFrame | None = None
     history: DataFrame | None = None
-    processed: dict = field(default_factory=dict)
     failed_steps: list = field(default_factory=list)
 
 
@@ -138,8 +182,10 @@ REFUSED_LOAD = ("NULL or repeated", "order without pedido_id", "differing orders
 class DailyBatch:
     """The daily batch over every load in date order, with persisted state.
 
-    ``run(dates)`` processes the given load dates (all by default) and can be
-    called again to replay a load; each step only ever adds new versions.
+    With the ``work_dir`` of an earlier run, ``run()`` continues from its state and
+    processes new loads only. A load that arrives after later ones is put in its
+    place: the state goes back to the version before it and the later loads run
+    again. ``run(dates)`` replays the given loads on top of the current state.
     """
 
     def __init__(self, spark: SparkSession, root: str, work_dir: str | None = None,
@@ -147,7 +193,9 @@ class DailyBatch:
         self.spark = spark
         self.t = Tables(spark, root)
         self.stop_on_failure = stop_on_failure
-        self.state = BatchState(StateStore(spark, work_dir or new_run_dir(spark, "daily-batch")))
+        store = StateStore(spark, work_dir or new_run_dir(spark, "daily-batch"))
+        self.state = BatchState(store, store.read("stg_order_items"), store.read("stg_api_orders"),
+                                store.read("customer_history"))
 
     def _ensure_empty_states(self) -> None:
         """Give never-built state an empty table of its schema (every load failed)."""
@@ -180,13 +228,13 @@ class DailyBatch:
     def step_items(self, run_date) -> DataFrame:
         s = self.state
         s.items = advance_keyed(s.store, "stg_order_items", s.items,
-                                order_items_step(self.t, run_date), "item_id")
+                                order_items_step(self.t, run_date), "item_id", run_date)
         return s.items
 
     def step_api(self, run_date) -> DataFrame:
         s = self.state
         s.api = advance_keyed(s.store, "stg_api_orders", s.api,
-                              api_orders_step(self.t, run_date), "pedido_id")
+                              api_orders_step(self.t, run_date), "pedido_id", run_date)
         return s.api
 
     def step_history(self, run_date) -> DataFrame:
@@ -207,26 +255,40 @@ class DailyBatch:
                       str(exc).splitlines()[0][:500])
             self.state.failed_steps.append((name, run_date))
 
+    def _due(self, name: str, attribute: str, loads: list) -> list:
+        """The loads ``name`` still needs: from the first one it lacks on, with the
+        state taken back to just before it."""
+        missed = [d for d in loads if self.state.store.lacks(name, d)]
+        if not missed:
+            return []
+        setattr(self.state, attribute, self.state.store.rewind(name, missed[0]))
+        return [d for d in loads if d >= missed[0]]
+
     def run(self, dates=None, items: bool = True, api: bool = True, history: bool = True,
-            publish_mart: bool = False) -> BatchState:
-        """Process the given load dates (default: every load date of any source)."""
-        item_dates = set(self.item_dates()) if items else set()
-        api_dates = set(self.api_dates()) if api else set()
-        cust_dates = set(self.customer_dates()) if history else set()
-        todo = sorted(set(dates) if dates is not None else item_dates | api_dates | cust_dates)
-        for d in todo:
-            if d in cust_dates:
-                self._step("customer_history", d, self.step_history)
-            if d in item_dates:
-                self._step("stg_order_items", d, self.step_items)
-            if d in api_dates:
-                self._step("stg_api_orders", d, self.step_api)
-            if publish_mart:
+            publish_mart: bool = False, after_load=None) -> BatchState:
+        """Process the given load dates (default: every load not processed yet).
+
+        ``after_load(date, state)`` is called once all steps of a date are done.
+        """
+        steps = [("customer_history", "history", self.step_history, self.customer_dates, history),
+                 ("stg_order_items", "items", self.step_items, self.item_dates, items),
+                 ("stg_api_orders", "api", self.step_api, self.api_dates, api)]
+        todo = []
+        for name, attribute, step, found, wanted in steps:
+            loads = found() if wanted else []
+            due = self._due(name, attribute, loads) if dates is None else [d for d in loads if d in set(dates)]
+            todo.append((name, step, due))
+        for d in sorted({d for _, _, due in todo for d in due}):
+            for name, step, due in todo:
+                if d in due:
+                    self._step(name, d, step)
+            if publish_mart or after_load:
                 self._ensure_empty_states()
-                self.state.store.publish(incremental_mart(self.t, self.state.items,
-                                                          self.state.api),
+            if publish_mart:
+                self.state.store.publish(incremental_mart(self.t, self.state.items, self.state.api),
                                          "mart_saude_comercial")
-            self.state.processed[d] = True
+            if after_load:
+                after_load(d, self.state)
         self._ensure_empty_states()
         return self.state
 
@@ -236,11 +298,7 @@ class DailyBatch:
     def resume(self, versions: dict[str, int]) -> None:
         """Continue from state versions recorded by an earlier, interrupted run."""
         store = self.state.store
-        store.versions.update(versions)
-        read = self.spark.read.parquet
-        if "stg_order_items" in versions:
-            self.state.items = read(store.path("stg_order_items"))
-        if "stg_api_orders" in versions:
-            self.state.api = read(store.path("stg_api_orders"))
-        if "customer_history" in versions:
-            self.state.history = read(store.path("customer_history"))
+        store.versions = dict(versions)
+        self.state.items = store.read("stg_order_items")
+        self.state.api = store.read("stg_api_orders")
+        self.state.history = store.read("customer_history")

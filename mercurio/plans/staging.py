@@ -77,13 +77,13 @@ def stg_order_items(raw_items_load: DataFrame, bridge: DataFrame, products: Data
         .select(*ORDER_ITEM_COLUMNS)
 
 
-def stg_order_items_keyed(raw_items_load: DataFrame, bridge: DataFrame, products: DataFrame) -> DataFrame:
-    """The order-line build used as keyed state: product validity is an
-    existence test (it never multiplies rows). The merge into state rejects a
+def stg_order_items_keyed(raw_items_load: DataFrame, bridge: DataFrame, product_keys: DataFrame) -> DataFrame:
+    """The order-line build used as keyed state: product validity is an existence
+    test against the distinct ``product_keys`` (it never multiplies rows). The merge into state rejects a
     NULL or repeated item_id after the customer match."""
     typed = typed_order_items(raw_items_load)
     enriched = R.resolve_customer(typed, bridge)
-    enriched = R.flag_key_exists(enriched, products, "produto_id", "fk_produto_valido")
+    enriched = R.flag_key_exists(enriched, product_keys, "produto_id", "fk_produto_valido", keys_are_distinct=True)
     return enriched.withColumn("quantidade_valida", C.quantity_valid("quantidade")) \
         .select(*ORDER_ITEM_COLUMNS)
 

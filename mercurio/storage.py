@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mercurio.session import new_run_dir
@@ -36,6 +38,15 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
         out.close()
 
 
+def commit_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write one new small file that appears under its name only when complete."""
+    fs, target = _open(spark, path)
+    draft = f"{path}.{uuid.uuid4().hex}.tmp"
+    write_bytes(spark, draft, data)
+    if not fs.rename(_open(spark, draft)[1], target):
+        raise OSError(f"could not commit {path}")
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of one small file."""
     fs, target = _open(spark, path)

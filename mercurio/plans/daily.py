@@ -35,7 +35,7 @@ from mercurio.plans import prices as PR
 from mercurio.schemas import QUOTE, RAW_SCHEMAS
 from mercurio.sources import ingest
 from mercurio.sources.tables import Tables
-from mercurio.storage import child_names, written
+from mercurio.storage import child_names, exists, written
 
 LOG = logging.getLogger(__name__)
 
@@ -131,10 +131,16 @@ class DailyRun:
             _, m = ingest.load_source_snapshot(self.spark, day, d, self.landing,
                                                f"{self.raw_root}/{name}", source)
             self.metrics.append(m)
-        pages = self.src.landed_api_pages
-        gaps = RP.api_page_completeness(R.partition_at(pages, d))
-        ingest.ingest_api_orders(self.spark, pages, d, self.landing,
-                                 f"{self.raw_root}/raw_pedidos_api", gaps)
+        if self.api_pull_is_whole(d):
+            ingest.ingest_api_orders(self.spark, self.src.landed_api_pages, d, self.landing,
+                                     f"{self.raw_root}/raw_pedidos_api")
+        else:
+            LOG.error("%s: API pull refused, as pages are missing", d)
+
+    def api_pull_is_whole(self, d) -> bool:
+        """Whether every page of the day's pull landed; any other pull is not loaded
+        and leaves the order state as it was."""
+        return RP.api_page_completeness(R.partition_at(self.src.landed_api_pages, d)).isEmpty()
 
     def ingest_prices(self, dates) -> None:
         """Load the quotes of every collection day without a report of its price checks yet."""
@@ -164,7 +170,7 @@ class DailyRun:
                            f"customer ids with two or more documents on {d}; "
                            "facts are not joined to the bridge")
             self.batch.step_items(d)
-        if d in set(load_dates(self.batch.t.landed_api_pages)):
+        if d in set(load_dates(self.batch.t.landed_api_pages)) and self.api_pull_is_whole(d):
             self.batch.step_api(d)
 
     def snapshot(self, d) -> None:
@@ -172,9 +178,8 @@ class DailyRun:
             self.batch.step_history(d)
 
     def marts(self, d) -> None:
+        self.batch.fill_missing_states()
         st = self.batch.state
-        if st.items is None or st.api is None or st.history is None:
-            return
         for name, df in self.batch.published().items():
             st.store.publish(df, name)
         st.store.publish(RP.mart_headline(self.published()["commercial_health_incremental"]), "mart_headline")
@@ -192,8 +197,10 @@ class DailyRun:
 
     def checks(self, d) -> None:
         quotes_root = f"{self.raw_root}/raw_precos_concorrentes"
-        day_quotes = self.spark.read.parquet(quotes_root).where(
-            F.col("dt") == F.lit(d).cast("date")).select(*QUOTE.names)
+        if exists(self.spark, quotes_root):
+            day_quotes = R.partition_at(self.spark.read.schema(QUOTE).parquet(quotes_root), d).select(*QUOTE.names)
+        else:  # no price page was ever captured
+            day_quotes = self.spark.createDataFrame([], QUOTE)
         report = build_report(self.spark, self.batch, day_quotes).unionByName(self.load_checks(d))
         path = f"{self.work}/reports/dt={d}"
         report.write.mode("overwrite").parquet(path)

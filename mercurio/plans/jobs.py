@@ -639,7 +639,7 @@ def daily_batch_run(spark: SparkSession, root: str, out: str | None = None,
     return run.run()
 
 
-def transform_build(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+def build_and_test(spark: SparkSession, root: str, strict: bool = True) -> DataFrame:
     """Build staging, history and marts from the raw layer and run the data tests.
 
     Returns the test report; with ``strict`` a failed error-level test raises
@@ -659,6 +659,11 @@ def transform_build(spark: SparkSession, root: str, strict: bool = False) -> Dat
     return report
 
 
+def transform_build(spark: SparkSession, root: str) -> DataFrame:
+    """The test report of a whole build, also when tests fail."""
+    return build_and_test(spark, root, strict=False)
+
+
 def restart_interrupted_run(spark: SparkSession, root: str) -> DataFrame:
     """Stop a daily run part-way (after the last day's staging was written),
     resume it from its progress markers in a new process-like run object, and

@@ -197,8 +197,8 @@ class DailyBatch:
         self.state = BatchState(store, store.read("stg_order_items"), store.read("stg_api_orders"),
                                 store.read("customer_history"))
 
-    def _ensure_empty_states(self) -> None:
-        """Give never-built state an empty table of its schema (every load failed)."""
+    def fill_missing_states(self) -> None:
+        """Give state that no load has built yet an empty table of its schema."""
         from mercurio.plans import staging as S_
         empty = self.spark.createDataFrame
 
@@ -283,13 +283,13 @@ class DailyBatch:
                 if d in due:
                     self._step(name, d, step)
             if publish_mart or after_load:
-                self._ensure_empty_states()
+                self.fill_missing_states()
             if publish_mart:
                 self.state.store.publish(incremental_mart(self.t, self.state.items, self.state.api),
                                          "mart_saude_comercial")
             if after_load:
                 after_load(d, self.state)
-        self._ensure_empty_states()
+        self.fill_missing_states()
         return self.state
 
     def published(self) -> dict[str, DataFrame]:

@@ -115,17 +115,16 @@ def raw_row_count_check(items: DataFrame, run_date, expected) -> DataFrame:
 
 def orphan_key_report(items: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Ids referenced by order lines that exist in no register, with line counts
-    and first/last line time. Anti joins against the register keys, then one
-    aggregate per id (partially aggregated, so a hot orphan id is cheap)."""
+    and first/last line time. Lines are reduced to one row per id where they are
+    read, so a hot id is cheap; only those rows meet the register keys."""
     ts = C.parse_item_timestamp("data_item")
     lines = items.select("cliente_id", "produto_id", ts.alias("ts"))
 
     def side(kind: str, key: str, register: DataFrame) -> DataFrame:
-        keys = register.select(key).where(F.col(key).isNotNull()).distinct()
-        orphans = lines.where(F.col(key).isNotNull()).join(keys, key, "left_anti")
-        return orphans.groupBy(key).agg(
+        per_id = lines.where(F.col(key).isNotNull()).groupBy(key).agg(
             F.count(F.lit(1)).alias("linhas"), F.min("ts").alias("primeira_data"),
-            F.max("ts").alias("ultima_data")).select(
+            F.max("ts").alias("ultima_data"))
+        return per_id.join(register.select(key), key, "left_anti").select(
             F.lit(kind).alias("kind"), F.col(key).alias("id"), "linhas", "primeira_data",
             "ultima_data")
 
@@ -156,50 +155,54 @@ def snapshot_load_diff(items: DataFrame) -> DataFrame:
     Each (load, item_id) is reduced to a fingerprint of the set of its distinct
     rows (count, XOR and sum of a 64-bit hash of the row's values), so
     even an item_id repeated on a third of the rows is aggregated map-side and
-    never gathered into one row. Loads are paired through the ordered list of
-    load dates, which is tiny and broadcast.
+    never gathered into one row. The loads of an item then stand side by side in
+    one window, so the table is read once and not joined to itself.
     """
     cols = [c for c in items.columns if c != "dt"]
     rows = items.where(F.col("item_id").isNotNull())
     hashed = rows.select("dt", "item_id", FP.value_hash(cols).alias("_h"))
     sets = hashed.distinct().groupBy("dt", "item_id").agg(*FP.set_fingerprint(F.col("_h")))
     sets = sets.select("dt", "item_id", F.struct("_fp_n", "_fp_x", "_fp_s").alias("_rows"))
-    dts = items.select("dt").distinct()
-    pairs = dts.withColumn("previous_dt", F.lag("dt").over(Window.orderBy("dt"))) \
-        .where(F.col("previous_dt").isNotNull())
-    cur = sets.join(F.broadcast(pairs), "dt").select(
-        "dt", "previous_dt", "item_id", F.col("_rows").alias("_cur"))
-    prev = sets.join(F.broadcast(pairs.select(F.col("dt").alias("_next"),
-                                              F.col("previous_dt").alias("dt"))), "dt") \
-        .select(F.col("_next").alias("dt"), F.col("dt").alias("previous_dt"), "item_id",
-                F.col("_rows").alias("_prev"))
-    j = cur.join(prev, ["dt", "previous_dt", "item_id"], "full")
-    both = F.col("_cur").isNotNull() & F.col("_prev").isNotNull()
-    agg = j.groupBy("dt", "previous_dt").agg(
-        F.count_if(F.col("_prev").isNull()).alias("inserted"),
-        F.count_if(F.col("_cur").isNull()).alias("missing"),
-        F.count_if(both & (F.col("_cur") != F.col("_prev"))).alias("changed"),
-        F.count_if(both & (F.col("_cur") == F.col("_prev"))).alias("unchanged"))
-    return pairs.join(agg, ["dt", "previous_dt"], "left").select(
+    loads = neighbouring_loads(items)
+    of_item = Window.partitionBy("item_id").orderBy("dt")
+    seen = sets.join(F.broadcast(loads), "dt").select(
+        "dt", F.lag("dt").over(of_item).eqNullSafe(F.col("previous_dt")).alias("_stayed"),
+        (F.lag("_rows").over(of_item) == F.col("_rows")).alias("_same"),
+        F.lead("dt").over(of_item).eqNullSafe(F.col("next_dt")).alias("_goes_on"))
+    per_load = seen.groupBy("dt").agg(
+        F.count_if(~F.col("_stayed")).alias("inserted"),
+        F.count_if(~F.col("_goes_on")).alias("_ended"),
+        F.count_if(F.col("_stayed") & ~F.col("_same")).alias("changed"),
+        F.count_if(F.col("_stayed") & F.col("_same")).alias("unchanged"))
+    # Items that end with a load are missing from the next one.
+    compared = loads.join(per_load, "dt", "left").withColumn(
+        "missing", F.lag("_ended").over(Window.orderBy("dt")))
+    return compared.where(F.col("previous_dt").isNotNull()).select(
         "dt", "previous_dt",
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
           for c in ("inserted", "missing", "changed", "unchanged")])
 
 
+def neighbouring_loads(raw: DataFrame) -> DataFrame:
+    """Every load date with the one before and the one after it: one small row per load."""
+    by_date = Window.orderBy("dt")
+    return raw.select("dt").where(F.col("dt").isNotNull()).distinct().select(
+        "dt", F.lag("dt").over(by_date).alias("previous_dt"), F.lead("dt").over(by_date).alias("next_dt"))
+
+
 def api_status_changes(pages: DataFrame) -> DataFrame:
-    """Orders whose status differs between consecutive pulls."""
-    per_load = S.stg_api_orders_by_load(pages)
-    dts = pages.select("dt").distinct()
-    pairs = dts.withColumn("_prev", F.lag("dt").over(Window.orderBy("dt"))) \
-        .where(F.col("_prev").isNotNull())
-    cur = per_load.join(F.broadcast(pairs), "dt").select(
-        "dt", "_prev", "pedido_id", F.col("status").alias("status_after"),
+    """Orders whose status differs between consecutive pulls.
+
+    Bodies are parsed once; the pulls of an order are compared in one window.
+    """
+    of_order = Window.partitionBy("pedido_id").orderBy("dt")
+    seen = S.stg_api_orders_by_load(pages).join(F.broadcast(neighbouring_loads(pages)), "dt").select(
+        "dt", "previous_dt", "pedido_id", F.lag("dt").over(of_order).alias("_seen_dt"),
+        F.lag("status").over(of_order).alias("status_before"), F.col("status").alias("status_after"),
+        F.lag("updated_at").over(of_order).alias("updated_at_before"),
         F.col("updated_at").alias("updated_at_after"))
-    prev = per_load.select(F.col("dt").alias("_prev"), "pedido_id",
-                           F.col("status").alias("status_before"),
-                           F.col("updated_at").alias("updated_at_before"))
-    j = cur.join(prev, ["_prev", "pedido_id"])
-    return j.where(~F.col("status_before").eqNullSafe(F.col("status_after"))).select(
+    changed = ~F.col("status_before").eqNullSafe(F.col("status_after"))
+    return seen.where((F.col("_seen_dt") == F.col("previous_dt")) & changed).select(
         "dt", "pedido_id", "status_before", "status_after", "updated_at_before",
         "updated_at_after")
 

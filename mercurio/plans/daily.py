@@ -32,7 +32,7 @@ from mercurio.plans import reports as RP
 from mercurio.plans.runs import DailyBatch, load_dates
 from mercurio.plans import staging as S
 from mercurio.plans import prices as PR
-from mercurio.schemas import QUOTE, RAW_SCHEMAS
+from mercurio.schemas import QUOTE, RAW_PEDIDOS_API, RAW_SCHEMAS
 from mercurio.sources import ingest
 from mercurio.sources.tables import Tables
 from mercurio.storage import child_names, exists, written
@@ -91,8 +91,8 @@ class DailyRun:
     """Runs the daily batch for load dates of the landed sources in ``source_root``.
 
     Raw tables are (re)built under ``<work>/raw``; the transformation reads
-    them from there. Landed API bodies and captured pages are read where they
-    landed. The check report of each day is always written; with ``strict`` a
+    them from there. Landed API bodies are read again only to check that a pull
+    is whole. The check report of each day is always written; with ``strict`` a
     failed error-level data test (a repeated key, a required NULL, an unknown
     status, a repeated mart day, an SCD2 inconsistency or an ambiguous bridge)
     then stops the run, while warnings (foreign-key rate, fallback quotes)
@@ -171,7 +171,8 @@ class DailyRun:
                            "facts are not joined to the bridge")
             self.batch.step_items(d)
         if d in set(load_dates(self.batch.t.landed_api_pages)) and self.api_pull_is_whole(d):
-            self.batch.step_api(d)
+            raw = self.spark.read.schema(RAW_PEDIDOS_API).parquet(f"{self.raw_root}/raw_pedidos_api")
+            self.batch.step_api(d, S.stg_api_orders_from_raw(R.partition_at(raw, d)))
 
     def snapshot(self, d) -> None:
         if d in set(load_dates(self.batch.t.raw_clientes)):

@@ -231,10 +231,11 @@ class DailyBatch:
                                 order_items_step(self.t, run_date), "item_id", run_date)
         return s.items
 
-    def step_api(self, run_date) -> DataFrame:
+    def step_api(self, run_date, orders: DataFrame | None = None) -> DataFrame:
+        """Merge one pull: the given typed ``orders``, or those of the day's landed bodies."""
         s = self.state
-        s.api = advance_keyed(s.store, "stg_api_orders", s.api,
-                              api_orders_step(self.t, run_date), "pedido_id", run_date)
+        orders = api_orders_step(self.t, run_date) if orders is None else orders
+        s.api = advance_keyed(s.store, "stg_api_orders", s.api, orders, "pedido_id", run_date)
         return s.api
 
     def step_history(self, run_date) -> DataFrame:

@@ -112,8 +112,21 @@ def stg_api_orders(pages_load: DataFrame) -> DataFrame:
     so repeated objects are merged map-side before the shuffle.
     """
     objs = api_pages.flatten_order_objects(pages_load.select("body"))
-    raw = objs.select(*api_pages.order_fields(), "_obj_json")
-    typed = api_orders_typed(raw, keep=["_obj_json"])
+    return _one_row_per_order(objs.select(*api_pages.order_fields(), "_obj_json"))
+
+
+def stg_api_orders_from_raw(raw_orders_load: DataFrame) -> DataFrame:
+    """``stg_api_orders`` built from one loaded partition of the raw orders table.
+
+    Rows that agree in every order column count once, whatever page sent them.
+    """
+    row = F.to_json(F.struct(*API_ORDER_COLUMNS))
+    return _one_row_per_order(raw_orders_load.select(*API_ORDER_COLUMNS, row.alias("_obj_json")))
+
+
+def _one_row_per_order(raw_orders: DataFrame) -> DataFrame:
+    """Typed orders by pedido_id; ``_obj_json`` tells identical orders from conflicting ones."""
+    typed = api_orders_typed(raw_orders, keep=["_obj_json"])
     row = F.struct(*[F.col(c) for c in API_ORDER_COLUMNS if c != "pedido_id"])
     per_id = typed.groupBy("pedido_id").agg(
         F.min_by(row, F.col("_obj_json")).alias("_row"),

@@ -1,8 +1,9 @@
-"""Licence notices in documents, found by conditional compression.
+"""Licence notices in documents, confirmed word by word and weighed by conditional compression.
 
-Words that speak of licensing mark candidate blocks. The block is compressed alone
-and with each notice as a raw zstandard dictionary: the notice that saves most bytes is
-the likeliest source. Its wording is then compared word by word.
+Each notice has telling words, such as name and version, which must stand in a text
+exactly. Around every place where they do, the other words are compared. Where notices
+overlap, the one with most matching words stays; between equals, the one that saves most
+bytes as a raw zstandard dictionary for the passage.
 """
 
 from __future__ import annotations
@@ -15,82 +16,120 @@ from pyspark.sql import DataFrame, functions as F
 
 from mercurio.session import ship_package
 
-# Standard notices by licence identifier.
+# Standard notices by licence identifier, with the words that tell licences apart in braces.
 NOTICES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    ("MIT", "Released under the {MIT License}."),
+    ("MIT", "{Permission is hereby granted, free of charge, to any person obtaining a copy} of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
             "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+    ("Apache-2.0", "Licensed under the {Apache License, Version 2.0}."),
+    ("Apache-2.0", "Licensed under the {Apache License, Version 2.0} (the \"License\"); you may not use this file except in "
                    "compliance with the License. You may obtain a copy of the License at"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+    ("GPL-3.0", "This work is licensed under the {GNU General Public License, version 3}."),
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU General "
+                "Public License} as published by the Free Software Foundation, either {version 3 of the License}, or (at your "
                 "option) any later version."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+    ("BSD-3-Clause", "{Redistribution and use in source and binary forms}, with or without modification, are permitted provided "
                      "that the following conditions are met:"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}."),
+    ("CC-BY-4.0", "Licensed under {CC BY 4.0}."),
+    ("CC-BY-SA-4.0", "Licensed under {CC BY-SA 4.0}."),
+    ("CC-BY-NC-4.0", "Licensed under {CC BY-NC 4.0}."),
 ]
-CUE = r"(?i)licen[cs]e|copyright|redistribut|permission is hereby|free software"
+# Every notice has one of these among its telling words, so texts without any hold no notice.
+CUE = r"(?i)licen[cs]e|redistribut|permission|\bcc\W+by\b"
 FOUND = "array<struct<license:string,start:int,end:int,saved:int,changed:int>>"
+_WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
+_SAME = {"licence": "license", "licenced": "licensed", "v": "version"}
+_NEVER = 1 << 20  # changes no notice may have
 
 
-@lru_cache(maxsize=2)
-def _compressors(notices: tuple):
+def _word(found: re.Match) -> str:
+    """A word or number as compared: "Licence" is "license", "v" is "version" and "2.0" is "2"."""
+    word = found[0].lower()
+    return re.sub(r"(\.0)+$", "", word) if word[0].isdigit() else _SAME.get(word, word)
+
+
+@lru_cache(maxsize=4)
+def _parsed(notices: tuple) -> list[tuple[list, list, list]]:
+    """Each notice as (word, run) pairs before, in and after its first run of telling words.
+
+    Other words have run 0. A notice without braces must stand exactly.
+    """
+    out = []
+    for _, text in notices:
+        text = text if "{" in text else f"{{{text}}}"
+        pairs = [(_word(w), n if n % 2 else 0) for n, part in enumerate(re.split(r"[{}]", text)) for w in _WORD.finditer(part)]
+        runs = [run for _, run in pairs]
+        first = runs.index(1)
+        last = first + runs.count(1)
+        out.append((pairs[:first], pairs[first:last], pairs[last:]))
+    return out
+
+
+@lru_cache(maxsize=64)
+def _compressor(notice: str | None):
     import zstandard as zstd
 
-    raw = [zstd.ZstdCompressionDict(text.lower().encode(), dict_type=zstd.DICT_TYPE_RAWCONTENT) for _, text in notices]
-    return zstd.ZstdCompressor(level=3), [zstd.ZstdCompressor(level=3, dict_data=d) for d in raw]
+    if notice is None:
+        return zstd.ZstdCompressor(level=3)
+    text = re.sub("[{}]", "", notice).lower().encode()
+    return zstd.ZstdCompressor(level=3, dict_data=zstd.ZstdCompressionDict(text, dict_type=zstd.DICT_TYPE_RAWCONTENT))
+
 
+def wording_difference(wanted: list[tuple[str, int]], words: list[str]) -> tuple[int, int]:
+    """Fewest words to change between ``wanted`` and a beginning of ``words``, and that beginning's length.
 
-def wording_difference(wanted: list[str], words: list[str]) -> tuple[int, int, int]:
-    """Fewest words to change between ``wanted`` and a stretch of ``words``; the stretch's first and last word."""
-    # Edit distance with a free start and end in ``words``.
-    row = [(0, i) for i in range(len(words) + 1)]
-    for n, word in enumerate(wanted, 1):
-        last, row = row, [(n, 0)]
+    Words of a run other than 0 can't be changed, nor can others come between them.
+    """
+    row = list(range(len(words) + 1))
+    for n, (word, run) in enumerate(wanted):
+        lost = _NEVER if run else 1
+        added = _NEVER if run and n + 1 < len(wanted) and wanted[n + 1][1] == run else 1
+        last, row = row, [row[0] + lost]
         for i, other in enumerate(words):
-            row.append(min((last[i][0] + (word != other), last[i][1]), (last[i + 1][0] + 1, last[i + 1][1]), (row[i][0] + 1, row[i][1])))
-    end = min(range(1, len(row)), key=lambda i: (row[i][0], i), default=0)
-    return (row[end][0], min(row[end][1], end - 1), end - 1) if end else (len(wanted), 0, 0)
+            row.append(min(last[i] + (word != other and lost), last[i + 1] + lost, row[i] + added))
+    changed = min(row)
+    return changed, row.index(changed)
 
 
-def find_notices(text: str | None, notices: tuple, max_changed: float = 0.2, tried: int = 3) -> list[dict]:
+def find_notices(text: str | None, notices: tuple, max_changed: float = 0.2) -> list[dict]:
     """Notices in ``text`` in order: licence, span in characters, bytes saved and words changed.
 
-    A notice counts if at most the share ``max_changed`` of its words is missing, replaced
-    or interrupted. Only the ``tried`` notices that save most are compared.
+    A notice counts if its telling words stand exactly and at most the share ``max_changed``
+    of its words is missing, replaced or interrupted. All that don't overlap are returned.
     """
-    plain, primed = _compressors(notices)
-    longest = max(len(n) for _, n in notices)
-    found, done = [], 0
-    for cue in re.finditer(CUE, text or ""):
-        if cue.start() < done:
-            continue
-        # The block starts with the cue's line, or one notice before the cue in a very long line.
-        start = max(text.rfind("\n", 0, cue.start()) + 1, done, cue.start() - longest)
-        block = text[start:cue.start() + longest * 5 // 4]  # room for added words
-        data = block.lower().encode("utf-8", "replace")
-        size = len(plain.compress(data))
-        saved = [size - len(c.compress(data)) for c in primed]
-        words = list(re.finditer(r"\w+", block))
-        lowered = [w[0].lower() for w in words]
-        best = None
-        for n in sorted(range(len(notices)), key=lambda i: (-saved[i], i))[:tried]:
-            wanted = re.findall(r"\w+", notices[n][1].lower())
-            changed, first, last = wording_difference(wanted, lowered)
-            rank = (changed - len(wanted), -saved[n])
-            if changed <= max_changed * len(wanted) and (best is None or rank < best[0]):
-                best = rank, {"license": notices[n][0], "start": start + words[first].start(), "end": start + words[last].end(),
-                              "saved": saved[n], "changed": changed}
-        if best and best[1]["end"] > cue.start():
-            found.append(best[1])
-            done = best[1]["end"]
-    return found
+    places = list(_WORD.finditer(text or ""))
+    words = [_word(w) for w in places]
+    parsed = _parsed(notices)
+    starts = {told[0][0]: [] for _, told, _ in parsed}
+    for at, word in enumerate(words):
+        if word in starts:
+            starts[word].append(at)
+    matches = []
+    for (name, notice), (before, told, after) in zip(notices, parsed):
+        size = len(before) + len(told) + len(after)
+        most = int(max_changed * size)
+        exact = [word for word, _ in told]
+        for at in starts[exact[0]]:
+            end = at + len(told)
+            if words[at:end] != exact:
+                continue
+            earlier, back = wording_difference(before[::-1], words[max(0, at - len(before) - most):at][::-1])
+            later, on = wording_difference(after, words[end:end + len(after) + most])
+            if earlier + later <= most:
+                first, last = at - back, end + on
+                span = places[first].start(), places[last - 1].end()
+                data = text[slice(*span)].lower().encode("utf-8", "replace")
+                saved = len(_compressor(None).compress(data)) - len(_compressor(notice).compress(data))
+                matches.append((earlier + later - size, -saved, first, last, {
+                    "license": name, "start": span[0], "end": span[1], "saved": saved, "changed": earlier + later}))
+    found, taken = [], bytearray(len(words))
+    for _, _, first, last, match in sorted(matches, key=lambda m: m[:4]):
+        if not any(taken[first:last]):
+            taken[first:last] = b"\1" * (last - first)
+            found.append(match)
+    return sorted(found, key=lambda m: m["start"])
 
 
 def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, max_changed: float = 0.2, id_col: str = "doc_id",

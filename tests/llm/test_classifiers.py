@@ -1,6 +1,7 @@
 """Classifiers on small made-up corpora: held-out accuracy and odd rows."""
 
 import random
+import re
 
 from mercurio.llm import language, licenses, quality, urls
 
@@ -55,7 +56,7 @@ def test_url_rules_and_trees(spark):
 
 
 def test_licences_are_confirmed_by_wording(spark):
-    notice = licenses.NOTICES[1][1]
+    notice = re.sub("[{}]", "", licenses.NOTICES[1][1])
     texts = ["Intro.\nReleased under the MIT License.\nMore.", "Licensed under the Apache License, Version 2.0.", "A licence to fish is needed.",
              None, "x " * 3000 + notice.replace("copy,", "copy and") + " y", "Licensed under CC BY-NC 4.0."]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -63,3 +64,14 @@ def test_licences_are_confirmed_by_wording(spark):
     assert found[0] == [("MIT", 0, "Released under the MIT License")]
     assert [n[0] for n in found[1] + found[5]] == ["Apache-2.0", "CC-BY-NC-4.0"] and found[2] == found[3] == []
     assert [n[:2] for n in found[4]] == [("MIT", 1)]
+
+
+def test_every_licence_of_a_text_is_found():
+    short = ["Licensed under CC BY 4.0.", "This work is licensed under the GNU General Public License, version 3.", "Released under the MIT License."]
+    for order in (short, short[::-1], short[1:] + short[:1]):
+        text = " ".join(order)
+        found = licenses.find_notices(text, tuple(licenses.NOTICES))
+        assert [text[n["start"]:n["end"]] + "." for n in found] == order
+    long = " ".join(re.sub("[{}]", "", text) for _, text in licenses.NOTICES)
+    assert [n["license"] for n in licenses.find_notices(long, tuple(licenses.NOTICES))] == [name for name, _ in licenses.NOTICES]
+    assert all(re.search(licenses.CUE, " ".join(re.findall("{(.*?)}", text))) for _, text in licenses.NOTICES)

@@ -16,28 +16,68 @@ from pyspark.sql import DataFrame, functions as F
 
 from mercurio.session import ship_package
 
+_MIT = ("{Permission is hereby granted, free of charge, to any person obtaining a copy} of this software and associated "
+        "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software")
+_ISC = "{Permission to use, copy, modify, and/or distribute this software for any purpose} with or without fee is hereby granted"
+_BSD = ("{Redistribution and use in source and binary forms}, with or without modification, are permitted provided "
+        "that the following conditions are met:")
+_BSD_CLAUSES = (" 1. {Redistributions of source code must retain} the above copyright notice, this list of conditions and the "
+                "following disclaimer. 2. {Redistributions in binary form must reproduce} the above copyright notice, this list of "
+                "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.")
 # Standard notices by licence identifier, with the words that tell licences apart in braces.
 NOTICES = [
     ("MIT", "Released under the {MIT License}."),
-    ("MIT", "{Permission is hereby granted, free of charge, to any person obtaining a copy} of this software and associated "
-            "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
-            "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
+    ("MIT", _MIT),
     ("Apache-2.0", "Licensed under the {Apache License, Version 2.0}."),
     ("Apache-2.0", "Licensed under the {Apache License, Version 2.0} (the \"License\"); you may not use this file except in "
                    "compliance with the License. You may obtain a copy of the License at"),
     ("GPL-3.0", "This work is licensed under the {GNU General Public License, version 3}."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU General "
-                "Public License} as published by the Free Software Foundation, either {version 3 of the License}, or (at your "
-                "option) any later version."),
-    ("BSD-3-Clause", "{Redistribution and use in source and binary forms}, with or without modification, are permitted provided "
-                     "that the following conditions are met:"),
+    ("BSD", _BSD),
+    ("BSD-2-Clause", _BSD + _BSD_CLAUSES),
+    ("BSD-3-Clause", _BSD + _BSD_CLAUSES + " 3. {Neither the name of} the copyright holder nor the names of its contributors may be "
+                     "used to endorse or promote products derived from this software without specific prior written permission."),
+    ("MIT-0", _MIT + ", and to permit persons to whom the Software is furnished to {do so. THE SOFTWARE IS PROVIDED} \"AS IS\""),
+    ("ISC", _ISC + ", provided that {the above copyright notice} and this permission notice appear in all copies."),
+    ("0BSD", _ISC + ". {THE SOFTWARE IS PROVIDED} \"AS IS\""),
+    ("Unlicense", "This is {free and unencumbered software released into the public domain}."),
+    ("Zlib", "{Permission is granted to anyone to use this software for any purpose}, including commercial applications, and to alter "
+             "it and redistribute it freely, subject to the following restrictions:"),
+    ("BSL-1.0", "{Permission is hereby granted, free of charge, to any person or organization obtaining a copy} of the software and "
+                "accompanying documentation covered by this license"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}."),
-    ("CC-BY-4.0", "Licensed under {CC BY 4.0}."),
-    ("CC-BY-SA-4.0", "Licensed under {CC BY-SA 4.0}."),
-    ("CC-BY-NC-4.0", "Licensed under {CC BY-NC 4.0}."),
 ]
+for _family, _name, _versions in (("GPL", "General", ("1.0", "2.0", "3.0")), ("LGPL", "Lesser General", ("2.1", "3.0")),
+                                  ("LGPL", "Library General", ("2.0",)), ("AGPL", "Affero General", ("3.0",))):
+    for _v in _versions:
+        _short = _v.removesuffix(".0")
+        NOTICES += [(f"{_family}-{_v}", text) for text in (
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the {{GNU {_name} Public "
+            f"License}} as published by the Free Software Foundation, either {{version {_short} of the License}}, or (at your option) "
+            "any later version.",
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the {{GNU {_name} Public "
+            f"License version {_short}}} as published by the Free Software Foundation.",
+            f"This work is licensed under the {{GNU {_name} Public License, version {_short}}}.",
+            *(f"Licensed under the {{{name}}}." for name in (
+                f"GNU {_name} Public License, version {_short}", f"GNU {_name} Public License {_short}", f"{_family}v{_short}",
+                f"{_family} version {_short}", f"{_family} {_short}")))]
+for _v in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+    for _terms, _name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                          ("BY-ND", "Attribution-NoDerivatives"), ("BY-ND", "Attribution-NoDerivs"),
+                          ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                          ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivs")):
+        NOTICES += [(f"CC-{_terms}-{_v}", text) for text in (
+            f"Licensed under {{CC {_terms} {_v}}}.", f"This work is licensed under a {{Creative Commons {_name} {_v}}} International License.")]
+for _id, _names in {
+        "MIT": ("MIT License",), "ISC": ("ISC License",), "Apache-2.0": ("Apache License 2.0", "Apache 2.0"), "Apache-1.1": ("Apache License, Version 1.1",),
+        "BSD-2-Clause": ("BSD 2-Clause", "2-Clause BSD"), "BSD-3-Clause": ("BSD 3-Clause", "3-Clause BSD"), "MPL-1.1": ("Mozilla Public License, version 1.1",),
+        "MPL-2.0": ("Mozilla Public License, version 2.0", "Mozilla Public License 2.0"), "EPL-1.0": ("Eclipse Public License, version 1.0", "Eclipse Public License 1.0"),
+        "EPL-2.0": ("Eclipse Public License, version 2.0", "Eclipse Public License 2.0"), "CC0-1.0": ("CC0 1.0",), "BSL-1.0": ("Boost Software License, Version 1.0",)}.items():
+    NOTICES += [(_id, f"Licensed under the {{{name}}}.") for name in _names]
+NOTICES += [(name, f"{{SPDX-License-Identifier: {name}}}") for name in sorted({name for name, _ in NOTICES} - {"BSD"})]
+NOTICES = list(dict.fromkeys(NOTICES))
 # Every notice has one of these among its telling words, so texts without any hold no notice.
-CUE = r"(?i)licen[cs]e|redistribut|permission|\bcc\W+by\b"
+CUE = r"(?i)licen[cs]e|redistribut|permission|public domain|creative commons|\bcc\W+by\b|\bcc0|gpl|apache|\bbsd"
 FOUND = "array<struct<license:string,start:int,end:int,saved:int,changed:int>>"
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 _SAME = {"licence": "license", "licenced": "licensed", "v": "version"}

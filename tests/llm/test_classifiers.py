@@ -72,6 +72,16 @@ def test_every_licence_of_a_text_is_found():
         text = " ".join(order)
         found = licenses.find_notices(text, tuple(licenses.NOTICES))
         assert [text[n["start"]:n["end"]] + "." for n in found] == order
-    long = " ".join(re.sub("[{}]", "", text) for _, text in licenses.NOTICES)
-    assert [n["license"] for n in licenses.find_notices(long, tuple(licenses.NOTICES))] == [name for name, _ in licenses.NOTICES]
     assert all(re.search(licenses.CUE, " ".join(re.findall("{(.*?)}", text))) for _, text in licenses.NOTICES)
+
+
+def test_name_version_and_terms_tell_licences_apart():
+    def named(text):
+        return [n["license"] for n in licenses.find_notices(text, tuple(licenses.NOTICES))]
+
+    assert {name: named(re.sub("[{}]", "", text)) for name, text in licenses.NOTICES} == {name: [name] for name, _ in licenses.NOTICES}
+    assert named("This work is licensed under the GNU General Public License, version 2.") == ["GPL-2.0"]
+    assert named("This work is licensed under the GNU General Public License, version 7.") == []
+    assert named("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General\n"
+                 "Public License as published by the Free Software Foundation; either version 2.1 of the License") == ["LGPL-2.1"]
+    assert named("Licensed under CC BY-ND 4.0. Released under CC BY 3.0.") == ["CC-BY-ND-4.0", "CC-BY-3.0"]

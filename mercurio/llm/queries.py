@@ -94,7 +94,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Benchmark passages of ten words or more in every document."""
+    """Benchmark passages of ten words or more in every document, exact and reworded."""
     found = contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
-                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"),
+                        F.size("reworded_ids").cast("long").alias("n_reworded"), F.array_join("reworded_ids", ",").alias("reworded_items"))

@@ -80,12 +80,16 @@ def test_contamination_equals_a_window_search(spark):
     assert sum(bool(e[2]) for e in expected) > 10
 
 
-def test_proximity_finds_reordered_passages(spark):
-    items = decontamination.test_items(spark.createDataFrame([(1, "red fox jumps over lazy dog")], "item_id long, text string"))
-    docs = spark.createDataFrame([(1, "a lazy dog and a red fox"), (2, "red " + "x " * 50 + "fox")], "doc_id long, text string")
-    index = decontamination.build_index(docs, items.select(F.explode("item_words").alias("term")))
-    found = decontamination.proximity_matches(items, index, lists=2, within=10).collect()
-    assert {r.doc_id for r in found} <= {1}
+def test_reordered_passages_are_reported_beside_exact_ones(spark):
+    long = [f"w{i}" for i in range(60)]
+    items = spark.createDataFrame([(1, "red fox jumps over lazy dog"), (2, " ".join(long))], "item_id long, text string")
+    docs = [(1, "a lazy dog and a red fox"), (2, "red " + "x " * 50 + "fox"), (3, "so " + " ".join(long[20:32][::-1]) + " end"),
+            (4, " ".join(long)), (5, "w3 w50 and nothing else"), (None, None)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    found = {r.doc_id: (r.item_ids, r.reworded_ids) for r in decontamination.contamination(docs, items).collect()}
+    assert found == {1: ([], []), 2: ([], []), 3: ([], ["2"]), 4: (["2"], []), 5: ([], []), None: ([], [])}
+    looser = {r.doc_id: r.reworded_ids for r in decontamination.contamination(docs, items, within=10, shared=0.6).collect()}
+    assert looser == {1: ["1"], 2: [], 3: ["2"], 4: [], 5: [], None: []}
 
 
 def test_secrets_are_found_added_and_redacted(spark):

@@ -22,6 +22,19 @@ def test_language_is_learnt_and_odd_texts_are_undetermined(spark):
     assert {(r.lang_pred, r.score, r.rejected) for r in found if (r.doc_id or 0) >= 90} == {("und", 0.0, True)}
 
 
+def test_gibberish_and_unlearned_languages_are_rejected(spark):
+    rng = random.Random(4)
+    rows = [(i, text(rng, l), l) for i in range(120) for l in ("aa", "bb")]
+    # Made up: a few labelled rows are noise.
+    rows += [(500 + i, "".join(rng.choices("qwxyz0123", k=60)), "aa") for i in range(3)]
+    model = language.fit_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    new = [(i, " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(30))) for i in range(20)]
+    new += [(20 + i, " ".join("".join(rng.choices(["pel", "vo", "nax", "dij"], k=3)) for _ in range(30))) for i in range(20)]
+    new += [(40, "Это другой язык"), (100, text(rng, "aa")), (101, text(rng, "bb"))]
+    found = language.identify_language(spark.createDataFrame(new, "doc_id long, text string"), model).collect()
+    assert {r.doc_id for r in found if not r.rejected} == {100, 101}
+
+
 def test_without_labels_nothing_is_determined(spark):
     docs = spark.createDataFrame([(1, "abc", None)], "doc_id long, text string, lang string")
     row = language.identify_language(docs, language.fit_language(docs)).first()

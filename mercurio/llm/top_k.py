@@ -115,12 +115,13 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
     and fewer rows come back if fewer exist. Rows with a NULL id, a NULL vector, or NULL
     or non-finite components take no part. Shorter vectors count as filled with zeros.
     Rows that share an id never answer each other; each distinct query id and vector is
-    searched once.
+    searched once, and rows that repeat an id and its weights count as one.
     """
     ship_package(vectors.sparkSession)
-    weighed = written(vectors.where(F.col(id_col).isNotNull()).select(
+    weighed = vectors.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), integer_weights(F.col(vector_col), scale).alias("weights"),
-        F.coalesce(is_query, F.lit(False)).alias("q")).where("weights is not null"), "vector-weights")
+        F.coalesce(is_query, F.lit(False)).alias("q")).where("weights is not null")
+    weighed = written(weighed.groupBy("id", "weights").agg(F.max("q").alias("q")), "vector-weights")
     width, total = weighed.agg(F.max(F.size("weights")), F.count("*")).first()
     width = max(width or 0, 1)
     tiles = _pack(weighed.select("id", "weights").repartition(max(1, total // TILE)), TILE, width)

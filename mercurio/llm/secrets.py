@@ -1,8 +1,8 @@
 """Secrets in documents, with the corpus deciding which unlabelled tokens look live.
 
 Three patterns report secrets wherever they stand. Beyond them, long mixed tokens are
-candidates: a token hash that spreads over several owners and repositories is a copied
-example, one that stays with a single owner looks like a live credential and is added.
+candidates: a token hash that spreads over many texts, owners and repositories is a copied
+example, one that stays with a few looks like a live credential and is added.
 Everything here is DataFrame work inside the JVM.
 """
 
@@ -54,13 +54,13 @@ def _joined(spans: Column) -> Column:
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source",
-                 repository_col: str = "doc_id", max_owners: int = 1) -> DataFrame:
+                 repository_col: str = "doc_id", max_owners: int = 3) -> DataFrame:
     """One row per document: ``base`` and ``added`` spans, and ``n_shared``, the spans whose value is widely copied.
 
     A span is (start, kind, end, value): characters of the text, end exclusive, ordered by
-    start and then kind. A value is widely copied if more than ``max_owners`` owners and
-    more than ``max_owners`` repositories have it; only candidates that are not are added,
-    and only outside the base spans. NULL texts are empty, rows without an owner share
+    start and then kind. A value is widely copied if more than ``max_owners`` owners, as many
+    repositories and as many different texts have it, so copies of a leaking text don't make
+    its key an example; only candidates that are not are added, and only outside the base spans. NULL texts are empty, rows without an owner share
     one unnamed owner, and repeated rows and NULL ids are kept as they are.
     ``text_key`` is the text's hash, for joining spans back to their text.
     """
@@ -78,14 +78,11 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.when(possible, _spans(text, len(KINDS), OPAQUE, 0, 0)).otherwise(none).alias("opaque")), "secret-spans")
 
     outside = F.filter("opaque", lambda o: ~F.exists("base", lambda b: (o["start"] < b["end"]) & (b["start"] < o["end"])))
-    spans = scanned.select("row", "_owner", "_repository", F.explode(F.concat("base", outside)).alias("span")).select(
-        "row", "_owner", "_repository", "span", F.xxhash64("span.value").alias("value"))
-    # Copies of one value are first reduced within each owner and repository.
-    holders = spans.select("value", "_owner", "_repository").distinct()
-    owners = holders.groupBy("value", "_owner").agg(F.count("*").alias("repositories"))
-    spread = owners.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-    judged = spans.join(spread, "value").withColumn(
-        "shared", (F.col("owners") > max_owners) & (F.col("repositories") > max_owners))
+    spans = scanned.select("row", "_owner", "_repository", "text_key", F.explode(F.concat("base", outside)).alias("span")).select(
+        "row", "_owner", "_repository", "text_key", "span", F.xxhash64("span.value").alias("value"))
+    holders = F.least(F.count_distinct("_owner"), F.count_distinct("_owner", "_repository"), F.count_distinct("text_key"))
+    spread = spans.groupBy("value").agg((holders > max_owners).alias("shared"))
+    judged = spans.join(spread, "value")
     extra = F.col("span.kind") == len(KINDS)
     per_row = judged.groupBy("row").agg(
         F.array_sort(F.collect_list(F.when(extra & ~F.col("shared"), F.col("span")))).alias("added"),

@@ -95,17 +95,28 @@ def test_reordered_passages_are_reported_beside_exact_ones(spark):
 def test_secrets_are_found_added_and_redacted(spark):
     # Made-up credentials.
     token = "Zx9" + "aB3dE" * 6
+    example = token[::-1]
     texts = [(1, "é😀 password: hunter22 x AKIA" + "A1" * 9 + " token=abc", "a"), (2, None, "b"), (3, f"x {token} tail", "c"),
-             (4, f"y {token[::-1]} t", "c"), (5, f"y {token[::-1]} t", "d"), (6, "API_KEY='" + "ab12" * 10 + "'", None)]
+             (4, f"y {example} t", "c"), (5, f"y {example} t", "d"), (6, "API_KEY='" + "ab12" * 10 + "'", None)]
+    texts += [(7 + i, f"y {example} t{i}", f"e{i}") for i in range(4)]
     docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
     found = secrets.find_secrets(docs)
     spans = {r.doc_id: r.spans for r in secrets.span_digest(found).collect()}
-    assert spans == {1: "assign:3:21,access:24:46", 2: "", 3: "opaque:2:35", 4: "", 5: "", 6: "assign:0:49,hex:9:49"}
+    assert spans == {1: "assign:3:21,access:24:46", 2: "", 3: "opaque:2:35", 4: "", 5: "", 6: "assign:0:49,hex:9:49",
+                     **{7 + i: "" for i in range(4)}}
     clean = {r.doc_id: r.text for r in secrets.redact(docs, found).collect()}
     assert clean[1] == "é😀 [secret] x [secret] token=abc" and clean[2] is None and clean[6] == "[secret]'"
     assert clean[4] == texts[3][1]
 
 
+def test_copies_of_a_leaking_text_do_not_make_its_key_an_example(spark):
+    # Made-up credential.
+    token = "Zx9" + "aB3dE" * 6
+    texts = [(i, f"key {token} here", f"s{i}") for i in range(6)] + [(9, f"quoted {token}", "s9")]
+    found = secrets.find_secrets(spark.createDataFrame(texts, "doc_id long, text string, source string")).collect()
+    assert len(found) == 7 and all([s.value for s in r.added] == [token] and r.n_shared == 0 for r in found)
+
+
 def test_top_k_equals_sorting_all_scores(spark):
     rng = np.random.default_rng(2)
     rows = [(i, [float(x) for x in rng.choice([-0.5, 0.1, 0.3], 6)]) for i in range(400)]

@@ -39,7 +39,7 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in every document, with tokens that only one source has."""
+    """Secrets in every document, with tokens that few sources have."""
     return span_digest(find_secrets(table(spark, folder, "documents")))
 
 

@@ -12,6 +12,7 @@ from mercurio.llm.licenses import scan_licenses
 from mercurio.llm.near_duplicates import near_duplicates
 from mercurio.llm.quality import fit_quality, score_quality
 from mercurio.llm.secrets import find_secrets, span_digest
+from mercurio.llm.spelling import group_variants, typed_words
 from mercurio.llm.token_counts import count_tokens
 from mercurio.llm.top_k import top_k
 from mercurio.llm.urls import judge_urls
@@ -99,3 +100,8 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"),
                         F.size("reworded_ids").cast("long").alias("n_reworded"), F.array_join("reworded_ids", ",").alias("reworded_items"))
+
+
+def document_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that occur five times or more, grouped with the usual form one letter away."""
+    return group_variants(typed_words(table(spark, folder, "documents")).where("n >= 5"))

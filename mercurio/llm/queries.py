@@ -11,6 +11,7 @@ from mercurio.llm.language import fit_language, identify_language
 from mercurio.llm.licenses import scan_licenses
 from mercurio.llm.near_duplicates import near_duplicates
 from mercurio.llm.quality import fit_quality, score_quality
+from mercurio.llm.ranked_search import ranked_search
 from mercurio.llm.secrets import find_secrets, span_digest
 from mercurio.llm.spelling import group_variants, typed_words
 from mercurio.llm.token_counts import count_tokens
@@ -105,3 +106,8 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def document_spellings(spark: SparkSession, folder: str) -> DataFrame:
     """Words that occur five times or more, grouped with the usual form one letter away."""
     return group_variants(typed_words(table(spark, folder, "documents")).where("n >= 5"))
+
+
+def benchmark_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=10)

@@ -10,6 +10,7 @@ from mercurio.llm.encoding import build_lexicon, decode, encode
 from mercurio.llm.language import fit_language, identify_language
 from mercurio.llm.licenses import scan_licenses
 from mercurio.llm.near_duplicates import near_duplicates
+from mercurio.llm.page_text import extract_text
 from mercurio.llm.quality import fit_quality, score_quality
 from mercurio.llm.ranked_search import ranked_search
 from mercurio.llm.secrets import find_secrets, span_digest
@@ -111,3 +112,8 @@ def document_spellings(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return ranked_search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=10)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_text(table(spark, folder, "pages"))

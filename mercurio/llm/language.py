@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from mercurio.llm.subwords import BUCKETS, SubwordModel, labelled_features, score, softmax, train
+from mercurio.llm.subwords import BUCKETS, SubwordModel, fit_in_task, score, softmax, train
 
 UNDETERMINED = "und"
 
@@ -56,8 +56,12 @@ def fit_language(labelled: DataFrame, max_docs: int = 2000, lost: float = 0.001,
     sample shows no unusual texts. Rows without
     text or language are left out; without any labelled row everything is undetermined.
     """
-    rows = labelled_features(labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
-        F.col(key_col).alias("key"), F.lower(text_col).alias("text"), F.col(lang_col).alias("label")), max_docs, repeats=False)
+    rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
+        F.col(key_col).alias("key"), F.lower(text_col).alias("text"), F.col(lang_col).alias("label"))
+    return fit_in_task(rows, max_docs, False, lambda found: _fit(found, lost))
+
+
+def _fit(rows: list, lost: float) -> LanguageModel:
     model = train(rows, repeats=False)
     cut = len(rows) * 4 // 5 if len(rows) >= 50 else len(rows)
     known = familiarity(rows[:cut], model.classes)

@@ -9,6 +9,7 @@ lookup is linear, a trained model folds into one table of class scores per bucke
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -103,7 +104,24 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 
 def labelled_features(labelled: DataFrame, max_docs: int, repeats: bool) -> list[tuple[object, np.ndarray, np.ndarray]]:
-    """(label, buckets, shares) of at most ``max_docs`` rows of ``(key, text, label)``.
+    """(label, buckets, shares) of the sample that :func:`sampled_features` draws."""
+    features = sampled_features(labelled, max_docs, repeats)
+    return [] if features is None else _feature_rows(features.toArrow(), max_docs)
+
+
+def fit_in_task(labelled: DataFrame, max_docs: int, repeats: bool, fit):
+    """``fit(rows)`` of the same rows, run in a single task so that only its result reaches the driver."""
+    features = sampled_features(labelled, max_docs, repeats)
+
+    def run(batches):
+        model = fit(_feature_rows(pa.Table.from_batches(batches), max_docs))
+        yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(model)], pa.binary())})
+
+    return fit([]) if features is None else pickle.loads(features.repartition(1).mapInArrow(run, "model binary").first()[0])
+
+
+def sampled_features(labelled: DataFrame, max_docs: int, repeats: bool) -> DataFrame | None:
+    """``h, label, at, share`` of about ``max_docs`` rows of ``(key, text, label)``; None if there are no rows.
 
     The sample is the rows with the smallest hashes of ``key``: the same on every run and
     independent of how the table is stored. Whole texts are used.
@@ -113,7 +131,7 @@ def labelled_features(labelled: DataFrame, max_docs: int, repeats: bool) -> list
     order = F.xxhash64(F.col("key").cast("string"))
     top = labelled.select(order.alias("h")).orderBy("h").limit(max_docs).agg(F.max("h")).first()[0]
     if top is None:
-        return []
+        return None
 
     def run(batches):
         for batch in batches:
@@ -135,7 +153,10 @@ def labelled_features(labelled: DataFrame, max_docs: int, repeats: bool) -> list
                  pa.array([r[1] for r in rows], pa.list_(pa.float32()))], names=["h", "label", "at", "share"])
 
     picked = labelled.withColumn("h", order).where(F.col("h") <= top).select("text", "h", F.col("label").cast("string").alias("label"))
-    table = picked.mapInArrow(run, "h long, label string, at array<int>, share array<float>").toArrow()
+    return picked.mapInArrow(run, "h long, label string, at array<int>, share array<float>")
+
+
+def _feature_rows(table: pa.Table, max_docs: int) -> list[tuple[object, np.ndarray, np.ndarray]]:
     # Ties of the last hash could exceed the bound; the order makes training repeatable.
     table = table.combine_chunks().sort_by([("h", "ascending"), ("label", "ascending")]).slice(0, max_docs)
     shares = table["share"].combine_chunks()

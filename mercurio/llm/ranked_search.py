@@ -202,7 +202,8 @@ def _candidates(blocks: DataFrame, shared, choose, likely: bool = False) -> Data
 
 def _exact(docs: DataFrame, candidates: DataFrame, shared) -> DataFrame:
     """``(query, id, score)`` of candidate documents, read from their texts; scores of 0 are left out."""
-    wanted = candidates.groupBy("id").agg(F.collect_set("query").alias("queries")).withColumnRenamed("id", "_id")
+    # Written first, so that Spark knows its size: texts are shuffled only if many documents are wanted.
+    wanted = written(candidates.groupBy("id").agg(F.collect_set("query").alias("queries")).withColumnRenamed("id", "_id"), "search-candidates")
     met = docs.join(wanted, docs["id"].eqNullSafe(wanted["_id"])).select("id", "text", "queries")
 
     def run(batches):

@@ -86,6 +86,24 @@ def flag_key_exists(fact: DataFrame, keys: DataFrame, key: str, flag: str,
     return joined.withColumn(flag, F.col("_k").isNotNull()).drop("_k")
 
 
+def key_bits(keys: DataFrame, key: str) -> DataFrame:
+    """``(word, bits)``: which values of an integer key exist, as exact bitmaps of 64 neighbours each."""
+    return keys.where(F.col(key).isNotNull()).groupBy(F.shiftright(key, 6).alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(`{key}` & 63 as int))")).alias("bits"))
+
+
+def flag_by_bits(fact: DataFrame, bits: DataFrame, key: str, flag: str) -> DataFrame:
+    """Existence flag from :func:`key_bits`; rows never multiply.
+
+    The bitmaps take a few bytes for each 64 keys. Written before, they are small enough for
+    Spark to send to every task up to tens of millions of keys, and the facts stay where they are.
+    """
+    word = bits.select(F.col("word").alias("_word"), F.col("bits").alias("_bits"))
+    joined = fact.join(word, F.shiftright(key, 6) == F.col("_word"), "left")
+    held = F.expr(f"(shiftright(_bits, cast(`{key}` & 63 as int)) & 1) = 1")
+    return joined.withColumn(flag, F.coalesce(held, F.lit(False))).drop("_word", "_bits")
+
+
 def daily_health(fact: DataFrame, ts_col: str, prefix: str, suffix: str,
                  count_name: str, revenue_name: str) -> DataFrame:
     """Per business day: rows, exact revenue and the two valid-key percentages.

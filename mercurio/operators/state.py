@@ -16,6 +16,10 @@ class SchemaMismatch(ValueError):
     """A batch's column types differ from the stored state's."""
 
 
+class RefusedBatch(ValueError):
+    """A load whose rows can't be merged; the state stays as it was."""
+
+
 def require_same_schema(target: DataFrame, batch: DataFrame) -> None:
     """Reject a batch whose columns or types differ from the state's.
 
@@ -51,7 +55,7 @@ def check_unique_key(df: DataFrame, keys: Sequence[str] | str, what: str = "batc
     keys = [keys] if isinstance(keys, str) else list(keys)
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     if not counts.where(" or ".join([f"`{k}` is null" for k in keys] + ["_n > 1"])).isEmpty():
-        raise ValueError(f"{what}: NULL or repeated {', '.join(keys)}")
+        raise RefusedBatch(f"{what}: NULL or repeated {', '.join(keys)}")
 
 
 def require_unique_key(df: DataFrame, keys: Sequence[str] | str, what: str = "batch") -> DataFrame:

@@ -13,13 +13,15 @@ Captured price pages arrive on more days than the other sources. Before the firs
 date all collection days not loaded yet are read in one pass, each into its own raw
 partition, and days without another load get a report of their price checks alone.
 
-After a stage succeeds a small progress marker is written. A run restarted
-with the same work folder skips the stages already marked and continues with
-the state versions they recorded, so nothing is loaded twice or lost.
+After a stage succeeds a small progress marker is written, which names the input it was
+based on. A run restarted with the same work folder skips stages whose input is still the
+same. If a page lands late, its day and the days after it run again, with the state taken
+back to just before that day, so nothing is loaded twice or lost.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 
@@ -29,13 +31,13 @@ from mercurio.operators import extract as EX
 from mercurio.operators import quality as Q
 from mercurio.operators import relational as R
 from mercurio.plans import reports as RP
-from mercurio.plans.runs import DailyBatch, load_dates
+from mercurio.plans.runs import SOURCES, DailyBatch
 from mercurio.plans import staging as S
 from mercurio.plans import prices as PR
 from mercurio.schemas import QUOTE, RAW_PEDIDOS_API, RAW_SCHEMAS
 from mercurio.sources import ingest
 from mercurio.sources.tables import Tables
-from mercurio.storage import child_names, exists, written
+from mercurio.storage import exists, read_bytes, written
 
 LOG = logging.getLogger(__name__)
 
@@ -61,30 +63,27 @@ class Progress:
     def _file(self, run_date, stage: str):
         return self._Path(f"{self.root}/{run_date}__{STAGES.index(stage)}_{stage}.json")
 
-    def done(self, run_date, stage: str) -> bool:
-        return self.fs.exists(self._file(run_date, stage))
+    def done(self, run_date, stage: str, inputs: str) -> bool:
+        """Whether the stage ended with this input."""
+        return self.payload(self._file(run_date, stage)).get("inputs") == inputs
 
-    def mark(self, run_date, stage: str, payload: dict) -> None:
-        out = self.fs.create(self._file(run_date, stage), True)
+    def mark(self, run_date, stage: str, inputs: str) -> None:
+        self._write(self._file(run_date, stage), {"inputs": inputs})
+
+    def price_days(self) -> dict[str, str]:
+        """The collection days whose quotes are loaded, with the marks of their pages."""
+        return self.payload(self._Path(f"{self.root}/price_days.json"))
+
+    def mark_price_days(self, marks: dict[str, str]) -> None:
+        self._write(self._Path(f"{self.root}/price_days.json"), marks)
+
+    def _write(self, path, payload: dict) -> None:
+        out = self.fs.create(path, True)
         out.write(bytearray(json.dumps(payload).encode("utf-8")))
         out.close()
 
-    def latest_payload(self) -> dict:
-        """The payload of the marker written last (state versions to resume from)."""
-        p = self._Path(self.root)
-        if not self.fs.exists(p):
-            return {}
-        names = [name for _, name in sorted((st.getModificationTime(), st.getPath().getName())
-                                            for st in self.fs.listStatus(p))]
-        if not names:
-            return {}
-        stream = self.fs.open(self._Path(f"{self.root}/{names[-1]}"))
-        try:
-            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(
-                stream, "UTF-8")
-        finally:
-            stream.close()
-        return json.loads(text)
+    def payload(self, path) -> dict:
+        return json.loads(read_bytes(self.spark, path.toString())) if self.fs.exists(path) else {}
 
 
 class DailyRun:
@@ -108,24 +107,26 @@ class DailyRun:
         self.landing = f"{self.work}/landing"
         self.progress = Progress(spark, self.work)
         self.batch = DailyBatch(spark, source_root, work_dir=f"{self.work}/build",
-                                stop_on_failure=True)
-        self.batch.t = _LoadedTables(spark, self.raw_root, self.src)
-        resume = self.progress.latest_payload()
-        if resume:
-            self.batch.resume(resume.get("versions", {}))
+                                whole_pulls=True)
+        # Raw relational tables come from the loaded raw layer, landed bodies and pages from where they landed.
+        self.batch.t = Tables(spark, self.raw_root, moved={name: source_root for name in RAW_SCHEMAS if name not in RELATIONAL})
+        # What each day read, by source.
+        self.marks = {name: self.src.load_marks(name) for name in (*RELATIONAL, "landed_api_pages")}
+        self.batch.marks = self.marks
         self.metrics: list[dict] = []
 
     def dates(self) -> list:
-        seen = set()
-        for name in RELATIONAL:
-            seen |= set(load_dates(getattr(self.src, name)))
-        seen |= set(load_dates(self.src.landed_api_pages))
-        return sorted(seen)
+        return sorted({d for marks in self.marks.values() for d in marks})
+
+    def inputs(self, d) -> str:
+        """A checksum over all input up to and including day ``d``."""
+        known = sorted((name, str(day), mark) for name, marks in self.marks.items() for day, mark in marks.items() if day <= d)
+        return hashlib.sha256(json.dumps(known).encode()).hexdigest()[:16]
 
     # -- stages
     def ingest(self, d) -> None:
         for name, source in RELATIONAL.items():
-            if d not in load_dates(getattr(self.src, name)):
+            if d not in self.marks[name]:
                 continue
             day = R.partition_at(getattr(self.src, name), d)
             _, m = ingest.load_source_snapshot(self.spark, day, d, self.landing,
@@ -134,8 +135,6 @@ class DailyRun:
         if self.api_pull_is_whole(d):
             ingest.ingest_api_orders(self.spark, self.src.landed_api_pages, d, self.landing,
                                      f"{self.raw_root}/raw_pedidos_api")
-        else:
-            LOG.error("%s: API pull refused, as pages are missing", d)
 
     def api_pull_is_whole(self, d) -> bool:
         """Whether every page of the day's pull landed; any other pull is not loaded
@@ -143,10 +142,10 @@ class DailyRun:
         return RP.api_page_completeness(R.partition_at(self.src.landed_api_pages, d)).isEmpty()
 
     def ingest_prices(self, dates) -> None:
-        """Load the quotes of every collection day without a report of its price checks yet."""
-        reported = {n.removeprefix("dt=") for n in child_names(self.spark, f"{self.work}/price_reports")}
+        """Load the quotes of every collection day that is new or got further pages."""
+        known, marks = self.progress.price_days(), self.src.load_marks("landed_price_pages")
         pages = self.src.landed_price_pages
-        days = [d for d in load_dates(pages) if str(d) not in reported]
+        days = [d for d, mark in marks.items() if known.get(str(d)) != mark]
         if not days:
             return
         parsed = written(EX.parse_pages(pages.where(F.col("dt").isin(days))), "parsed-pages")
@@ -161,22 +160,26 @@ class DailyRun:
         found = found.select("check_name", F.lit("warn").alias("severity"), "violations",
                              (F.col("violations") == 0).alias("passed"), "dt")
         load(found.where(~F.col("dt").isin(list(dates))), f"{self.work}/reports")
-        load(found, f"{self.work}/price_reports")
+        self.progress.mark_price_days({str(d): mark for d, mark in marks.items()})
 
     def staging(self, d) -> None:
-        if d in set(load_dates(self.batch.t.raw_itens_pedido)):
-            customers = R.partition_as_of(self.batch.t.raw_clientes, d)
-            Q.raise_if_any(Q.bridge_function_violations(R.customer_bridge(customers)),
-                           f"customer ids with two or more documents on {d}; "
-                           "facts are not joined to the bridge")
-            self.batch.step_items(d)
-        if d in set(load_dates(self.batch.t.landed_api_pages)) and self.api_pull_is_whole(d):
+        """Merge the day's order lines and API orders; a refused load is noted for the report."""
+        for name, step in (("stg_order_items", self.batch.step_items), ("stg_api_orders", self.merge_pull)):
+            self.batch.go_back(name, d)
+            if d in self.marks[SOURCES[name][1]]:
+                self.batch.attempt(name, d, step)
+
+    def merge_pull(self, d) -> None:
+        orders = None  # a short pull has no raw partition and is refused
+        if self.api_pull_is_whole(d):
             raw = self.spark.read.schema(RAW_PEDIDOS_API).parquet(f"{self.raw_root}/raw_pedidos_api")
-            self.batch.step_api(d, S.stg_api_orders_from_raw(R.partition_at(raw, d)))
+            orders = S.stg_api_orders_from_raw(R.partition_at(raw, d))
+        self.batch.step_api(d, orders)
 
     def snapshot(self, d) -> None:
-        if d in set(load_dates(self.batch.t.raw_clientes)):
-            self.batch.step_history(d)
+        self.batch.go_back("customer_history", d)
+        if d in self.marks["raw_clientes"]:
+            self.batch.attempt("customer_history", d, self.batch.step_history)
 
     def marts(self, d) -> None:
         self.batch.fill_missing_states()
@@ -192,6 +195,8 @@ class DailyRun:
         found = {
             "load_reconciliation": RP.load_reconciliation(raw, self.src.load_reports).where(on_day & ~F.col("passed")),
             "api_page_completeness": RP.api_page_completeness(R.partition_at(self.src.landed_api_pages, d)),
+            "raw_row_count": RP.raw_row_count_check(self.batch.t.raw_itens_pedido, d, self.src.load_reports.where(
+                on_day & (F.col("source") == "itens_pedido")).select(F.sum("rows_reported")).scalar()).where(~F.col("passed")),
             "api_pull_circuit_breaker": RP.api_pull_circuit_breaker(self.src.api_request_log.where(on_day)).where("refused"),
         }
         return R.stack_metrics(*[_summary(rows, name, "error") for name, rows in found.items()])
@@ -218,15 +223,16 @@ class DailyRun:
 
     def run(self, dates=None, stop_after: tuple | None = None, force: bool = False) -> DataFrame:
         """Run every stage of every load date (or of ``dates``), skipping stages
-        already marked done unless ``force``. ``stop_after=(date, stage)`` ends
+        already done with the same input unless ``force``. ``stop_after=(date, stage)`` ends
         the run after that stage, as a scheduler does when a run is cut short."""
         self.ingest_prices(self.dates())
         for d in (dates or self.dates()):
+            inputs = self.inputs(d)
             for stage in STAGES:
-                if not force and self.progress.done(d, stage):
+                if not force and self.progress.done(d, stage, inputs):
                     continue
                 getattr(self, stage)(d)
-                self.progress.mark(d, stage, {"versions": dict(self.batch.state.store.versions)})
+                self.progress.mark(d, stage, inputs)
                 if stop_after is not None and (str(stop_after[0]), stop_after[1]) == (str(d), stage):
                     raise StopRequested(f"stopped after {stage} of {d}")
         return self.report()
@@ -235,26 +241,9 @@ class DailyRun:
         return self.spark.read.parquet(f"{self.work}/reports")
 
     def published(self) -> dict[str, DataFrame]:
-        root = f"{self.batch.state.store.root}/published"
         names = ["dim_customer", "dim_product", "fct_order_items", "fct_api_orders",
                  "commercial_health_incremental"]
-        return {n: self.spark.read.parquet(f"{root}/{n}") for n in names}
-
-
-class _LoadedTables(Tables):
-    """Raw relational tables from the loaded raw layer; landed bodies and pages
-    from the landing zone."""
-
-    def __init__(self, spark: SparkSession, raw_root: str, landed: Tables):
-        super().__init__(spark, raw_root)
-        self._landed = landed
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        if name in RELATIONAL:
-            return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{self.root}/{name}")
-        return getattr(self._landed, name)
+        return {n: self.batch.state.store.published(n) for n in names}
 
 
 CHECKS = [
@@ -287,12 +276,12 @@ def build_report(spark: SparkSession, batch: DailyBatch,
     checks["scd2_overlap"] = Q.scd2_overlaps(batch.state.history, "cpf")
     checks["scd2_same_start"] = Q.scd2_same_start(batch.state.history, "cpf")
     checks["bridge_function"] = Q.bridge_function_violations(
-        R.customer_bridge(R.latest_partition(t.raw_clientes)))
+        R.customer_bridge(t.latest("raw_clientes")))
     checks["item_fk_rate"] = Q.check_fk_rate(batch.state.items, {
         "fk_cliente_invalido": "fk_cliente_valido", "fk_produto_invalido": "fk_produto_valido"})
     quotes = EX.extract_prices(t.landed_price_pages) if quotes is None else quotes
     checks["fallback_rows"] = PR.stg_competitor_prices(quotes).where(F.col("linha_via_fallback"))
-    checks["refused_loads"] = spark.range(len(batch.state.failed_steps))
+    checks["refused_loads"] = spark.range(len(batch.state.store.refused()))
     return R.stack_metrics(*[_summary(checks[name], name, level) for name, level in CHECKS])
 
 

@@ -24,12 +24,13 @@ from mercurio.plans import prices as PR
 from mercurio.plans import reports as RP
 from mercurio.plans import staging as S
 from mercurio.plans.daily import DailyRun, StopRequested, build_report
-from mercurio.plans.runs import DailyBatch, StateStore, incremental_mart, load_dates
+from mercurio.plans.runs import DailyBatch, incremental_mart
+from mercurio.plans.store import StateStore
 from mercurio.session import new_run_dir
 from mercurio.schemas import QUOTE, RAW_PEDIDOS_API
 from mercurio.sources import ingest as IN
 from mercurio.sources.landing import publish_table, write_partition
-from mercurio.sources.tables import Tables
+from mercurio.sources.tables import Tables, load_dates
 from mercurio.storage import written
 from mercurio.streaming import streams
 
@@ -38,8 +39,8 @@ LOG = logging.getLogger(__name__)
 
 def _latest(t: Tables):
     """Latest loads of the registers and facts."""
-    return (R.latest_partition(t.raw_clientes), R.latest_partition(t.raw_produtos),
-            R.latest_partition(t.raw_itens_pedido), R.latest_partition(t.landed_api_pages))
+    return (t.latest("raw_clientes"), t.latest("raw_produtos"),
+            t.latest("raw_itens_pedido"), t.latest("landed_api_pages"))
 
 
 def latest_mart(spark: SparkSession, root: str) -> DataFrame:
@@ -67,17 +68,17 @@ def commercial_health_mart(spark: SparkSession, root: str, out: str | None = Non
 
 def customer_bridge(spark: SparkSession, root: str) -> DataFrame:
     """Every (cliente_id, cpf) pair of the latest register load, before dedup."""
-    return R.customer_bridge(R.latest_partition(Tables(spark, root).raw_clientes))
+    return R.customer_bridge(Tables(spark, root).latest("raw_clientes"))
 
 
 def stg_customers(spark: SparkSession, root: str) -> DataFrame:
     """One best record per cpf from the latest register load."""
-    return S.stg_customers(R.latest_partition(Tables(spark, root).raw_clientes))
+    return S.stg_customers(Tables(spark, root).latest("raw_clientes"))
 
 
 def stg_products(spark: SparkSession, root: str) -> DataFrame:
     """Typed product catalog of the latest load."""
-    return S.stg_products(R.latest_partition(Tables(spark, root).raw_produtos))
+    return S.stg_products(Tables(spark, root).latest("raw_produtos"))
 
 
 def dim_product(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -95,7 +96,7 @@ def stg_order_items(spark: SparkSession, root: str) -> DataFrame:
 
 def stg_api_orders(spark: SparkSession, root: str) -> DataFrame:
     """Typed API orders of the latest pull, one row per pedido_id."""
-    return S.stg_api_orders(R.latest_partition(Tables(spark, root).landed_api_pages))
+    return S.stg_api_orders(Tables(spark, root).latest("landed_api_pages"))
 
 
 def full_refresh_order_items(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
@@ -109,10 +110,10 @@ def full_refresh_order_items(spark: SparkSession, root: str, state_dir: str | No
     newest = t.raw_itens_pedido.agg(F.max("dt")).first()[0]
     customers, products, items, _ = _latest(t)
     batch = written(S.stg_order_items_keyed(items, R.customer_bridge(customers),
-                                            R.distinct_keys(products, "produto_id")), "order-line-refresh")
+                                            R.key_bits(products, "produto_id")), "order-line-refresh")
     ST.check_unique_key(batch, "item_id", "order-line load")
     store = StateStore(spark, state_dir or new_run_dir(spark, "full-refresh"))
-    return store.write(ST.full_refresh(batch), "stg_order_items", newest, refresh=True)
+    return store.write(ST.full_refresh(batch), "stg_order_items", newest, refresh=True, key="item_id")
 
 
 # The jobs below keep their state in ``state_dir`` (default: a new folder) and, given the
@@ -152,8 +153,8 @@ def fct_api_orders(spark: SparkSession, root: str, state_dir: str | None = None)
     t = Tables(spark, root)
     b = DailyBatch(spark, root, state_dir)
     b.run(items=False, history=False)
-    products = S.stg_products(R.latest_partition(t.raw_produtos))
-    bridge = R.customer_bridge(R.latest_partition(t.raw_clientes))
+    products = S.stg_products(t.latest("raw_produtos"))
+    bridge = R.customer_bridge(t.latest("raw_clientes"))
     fact = M.fct_api_orders(b.state.api, bridge, M.dim_product(products))
     return b.state.store.publish(fact, "fct_pedidos_api")
 
@@ -162,7 +163,7 @@ def commercial_health_incremental(spark: SparkSession, root: str, state_dir: str
     """The mart as it stands after the daily batch ran on every load in order."""
     b = DailyBatch(spark, root, state_dir)
     b.run(history=False)
-    return b.state.store.publish(incremental_mart(b.t, b.state.items, b.state.api), "mart_saude_comercial")
+    return b.state.store.publish(incremental_mart(b.t, b.state), "mart_saude_comercial")
 
 
 # ---------------------------------------------------------------- what changed between loads
@@ -194,7 +195,8 @@ def mart_restatements(spark: SparkSession, root: str, state_dir: str | None = No
 
     The daily figures are written after each load and compared load by load.
     """
-    b = DailyBatch(spark, root, state_dir or new_run_dir(spark, "mart-restatements"))
+    # State of its own: the figures after each load are kept only by runs of this job.
+    b = DailyBatch(spark, root, f"{state_dir}/restatements" if state_dir else new_run_dir(spark, "mart-restatements"))
     figures = f"{b.state.store.root}/daily_figures"
 
     def keep_figures(load, state) -> None:
@@ -236,6 +238,37 @@ def backfill_missed_load(spark: SparkSession, root: str, missed=None, out: str |
                              for name in sorted(tables["after"])])
 
 
+def reload_late_inputs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run the daily tables without each day's last landed API page and price page, let these land,
+    run again, and report what they changed.
+
+    A pull that lacks a page is refused until it is complete. The second run finds the days whose
+    landed rows have changed, takes the stored state back to just before the first of them and
+    goes on from there; nothing else tells it what is late.
+    """
+    source, out = Tables(spark, root), out or new_run_dir(spark, "late-inputs")
+    landed = {"landed_api_pages": "page", "landed_price_pages": "page_id"}
+    tables: dict[str, dict[str, DataFrame]] = {}
+    for run in ("before", "after"):
+        for name, order in landed.items():
+            rows = getattr(source, name)
+            if run == "before":
+                last = rows.groupBy("dt").agg(F.max(order).alias("_last"))
+                rows = rows.join(last, "dt").where(F.col(order) < F.col("_last")).select(*rows.columns)
+            for day in source.load_marks(name):
+                write_partition(R.partition_at(rows, day), f"{out}/raw/{name}", day)
+        batch = DailyBatch(spark, root, f"{out}/build", whole_pulls=True, moved={name: f"{out}/raw" for name in landed})
+        batch.run()
+        for name, load in batch.state.store.refused():
+            LOG.warning("%s run: %s of %s refused", run, name, load)
+        published = batch.published()
+        models = {"stg_api_orders_incremental": batch.state.api, "fct_api_orders": published["fct_api_orders"],
+                  "commercial_health_incremental": published["commercial_health_incremental"],
+                  "stg_competitor_prices": PR.stg_competitor_prices(EX.extract_prices(batch.t.landed_price_pages))}
+        tables[run] = {name: publish_table(spark, df, f"{out}/{run}/{name}") for name, df in models.items()}
+    return R.stack_metrics(*[CH.table_changes(name, tables["before"][name], tables["after"][name]) for name in sorted(tables["after"])])
+
+
 # ---------------------------------------------------------------- ingestion reports
 
 def api_ingestion_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -297,7 +330,7 @@ def orphan_key_report(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_dedup_report(spark: SparkSession, root: str) -> DataFrame:
     """Documents with several register rows: kept id and losing ids."""
-    return RP.customer_dedup_report(R.latest_partition(Tables(spark, root).raw_clientes))
+    return RP.customer_dedup_report(Tables(spark, root).latest("raw_clientes"))
 
 
 def snapshot_load_diff(spark: SparkSession, root: str) -> DataFrame:
@@ -320,8 +353,8 @@ def daily_distinct_customers_approx(spark: SparkSession, root: str) -> DataFrame
     t = Tables(spark, root)
     b = DailyBatch(spark, root)
     b.run(history=False)
-    products = S.stg_products(R.latest_partition(t.raw_produtos))
-    bridge = R.customer_bridge(R.latest_partition(t.raw_clientes))
+    products = S.stg_products(t.latest("raw_produtos"))
+    bridge = R.customer_bridge(t.latest("raw_clientes"))
     api = M.fct_api_orders(b.state.api, bridge, M.dim_product(products))
     return RP.daily_distinct_customers(M.fct_order_items(b.state.items), api)
 
@@ -410,10 +443,10 @@ def published_models(spark: SparkSession, root: str, b: DailyBatch) -> dict[str,
     """Every keyed staging, snapshot and published model of a finished batch."""
     t = b.t
     pub = b.published()
-    customers = R.latest_partition(t.raw_clientes)
+    customers = t.latest("raw_clientes")
     return {
         "stg_customers": S.stg_customers(customers),
-        "stg_products": S.stg_products(R.latest_partition(t.raw_produtos)),
+        "stg_products": S.stg_products(t.latest("raw_produtos")),
         "stg_order_items_incremental": b.state.items,
         "stg_api_orders_incremental": b.state.api,
         "customer_history_scd2": b.state.history,
@@ -573,7 +606,7 @@ def competitor_price_daily_stats(spark: SparkSession, root: str) -> DataFrame:
 def price_competitiveness(spark: SparkSession, root: str) -> DataFrame:
     """Competitor prices against the own list price, per catalog product and day."""
     t = Tables(spark, root)
-    catalog = S.stg_products(R.latest_partition(t.raw_produtos))
+    catalog = S.stg_products(t.latest("raw_produtos"))
     return PR.price_competitiveness(stg_competitor_prices(spark, root), catalog)
 
 
@@ -645,7 +678,7 @@ def build_and_test(spark: SparkSession, root: str, strict: bool = True) -> DataF
     Returns the test report; with ``strict`` a failed error-level test raises
     after the report is written.
     """
-    b = DailyBatch(spark, root)
+    b = DailyBatch(spark, root, whole_pulls=True)
     b.run()
     for name, df in b.published().items():
         b.state.store.publish(df, name)
@@ -692,5 +725,5 @@ def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
     and the product dimension of the latest catalog."""
     b = DailyBatch(spark, root)
     b.run(api=False, history=False)
-    products = M.dim_product(S.stg_products(R.latest_partition(b.t.raw_produtos)))
+    products = M.dim_product(S.stg_products(b.t.latest("raw_produtos")))
     return RP.revenue_by_category(M.fct_order_items(b.state.items), products)

@@ -1,15 +1,13 @@
 """Multi-load runs: keyed state and history carried from load to load.
 
-Loads are processed in ascending load date. After each step the next state is
-written to a new folder under the shared checkpoint folder and read back, which
-cuts the lineage (a lost executor recomputes one step, not the whole history)
-and means the state being read is never overwritten. Only the list of load
-dates reaches the driver.
+Loads are processed in ascending load date. Each step writes what the load changed
+to a new folder under the shared checkpoint folder, which cuts the lineage (a lost
+executor recomputes one step, not the whole history) and means the state being read
+is never overwritten. Only the list of load dates reaches the driver.
 """
 
 from __future__ import annotations
 
-import json
 import logging
 from dataclasses import dataclass, field
 
@@ -18,96 +16,35 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from mercurio.operators import relational as R
 from mercurio.operators import state as ST
 from mercurio.plans import marts as M
+from mercurio.plans import reports as RP
 from mercurio.plans import staging as S
+from mercurio.plans.store import StateStore
 from mercurio.schemas import RAW_SCHEMAS
 from mercurio.session import new_run_dir
 from mercurio.sources.tables import Tables
-from mercurio.storage import child_names, commit_bytes, read_bytes, written
+from mercurio.storage import written
 
 SCD2_CHECK_COLUMNS = ["nome", "email", "cidade", "estado", "segmento"]
 LOG = logging.getLogger(__name__)
 
 
-def load_dates(df: DataFrame, col: str = "dt") -> list:
-    """Distinct load dates, ascending (a handful of values)."""
-    return [r[0] for r in df.select(col).distinct().orderBy(col).collect() if r[0] is not None]
-
-
-class StateStore:
-    """Versioned Parquet tables under one folder, kept from run to run.
-
-    A version counts once its commit file ``<root>/_commits/<name>/<version>.json``
-    exists; the file names the load the version was built from. Versions are never
-    overwritten, so readers of an older one are not disturbed, and an interrupted
-    write leaves only a folder that nothing refers to. Older versions let a missed
-    load be put in its place later; how long to keep them is up to the storage's
-    retention rule.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.versions: dict[str, int] = {}
-        for name in child_names(spark, f"{self.root}/_commits"):
-            self.versions[name] = max(self.commits(name), default=0)
-
-    def path(self, name: str, version: int | None = None) -> str:
-        v = self.versions.get(name, 0) if version is None else version
-        return f"{self.root}/{name}/v={v:05d}"
-
-    def commits(self, name: str) -> dict[int, dict]:
-        """What each committed version of ``name`` was built from: the ``load`` date,
-        and whether that load alone made up the whole state (``refresh``)."""
-        folder = f"{self.root}/_commits/{name}"
-        return {int(f.removesuffix(".json")): json.loads(read_bytes(self.spark, f"{folder}/{f}"))
-                for f in child_names(self.spark, folder) if f.endswith(".json")}
-
-    def lacks(self, name: str, load) -> bool:
-        """Whether ``load`` is still to be processed: neither built into a version nor
-        made obsolete by a later refresh."""
-        return not any(c["load"] is not None and (c["load"] == str(load) or c["refresh"] and c["load"] > str(load))
-                       for c in self.commits(name).values())
-
-    def read(self, name: str) -> DataFrame | None:
-        """The current version of ``name``, if there is one."""
-        return self.spark.read.parquet(self.path(name)) if self.versions.get(name) else None
-
-    def write(self, df: DataFrame, name: str, load=None, refresh: bool = False) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and return it read back."""
-        taken = [int(v.removeprefix("v=")) for v in child_names(self.spark, f"{self.root}/{name}")
-                 if v.startswith("v=")]
-        version = max(taken, default=0) + 1
-        df.write.parquet(self.path(name, version))
-        commit_bytes(self.spark, f"{self.root}/_commits/{name}/{version:05d}.json",
-                     json.dumps({"load": None if load is None else str(load), "refresh": refresh}).encode())
-        self.versions[name] = version
-        return self.read(name)
-
-    def rewind(self, name: str, load) -> DataFrame | None:
-        """Go back to ``name`` as it was before ``load``; the next write continues from there."""
-        earlier = [v for v, c in self.commits(name).items() if c["load"] is not None and c["load"] < str(load)]
-        self.versions[name] = max(earlier, default=0)
-        return self.read(name)
-
-    def publish(self, df: DataFrame, name: str) -> DataFrame:
-        """Write a published table, replacing the previous one of this run."""
-        path = f"{self.root}/published/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-
 def order_items_step(t: Tables, run_date) -> DataFrame:
     """One load of order lines built as keyed state, judged against the
     registers of the same load date (or their greatest earlier one).
 
-    The distinct register keys are written first: joined as plain tables, a hot
-    customer's or product's lines can be split over several tasks.
+    A load with a NULL or repeated item_id, or with lines of a customer id that has
+    several documents and would repeat them, is refused before any line is joined.
     """
     items = R.partition_at(t.raw_itens_pedido, run_date)
     customers = R.partition_as_of(t.raw_clientes, run_date)
     products = R.partition_as_of(t.raw_produtos, run_date)
-    return S.stg_order_items_keyed(items, written(R.customer_bridge(customers), "customer-keys"),
-                                   written(R.distinct_keys(products, "produto_id"), "product-keys"))
+    ST.check_unique_key(items, "item_id", f"order lines of {run_date}")
+    # Written first: joined as a plain table, a hot customer's lines can be split over several tasks.
+    bridge = written(R.customer_bridge(customers), "customer-keys")
+    unclear = bridge.where("cliente_id is not null").groupBy("cliente_id").count().where("count > 1")
+    if not unclear.isEmpty() and not items.join(unclear, "cliente_id", "left_semi").isEmpty():
+        raise ST.RefusedBatch(f"order lines of {run_date}: a customer id has several documents")
+    return S.stg_order_items_keyed(items, bridge, written(R.key_bits(products, "produto_id"), "product-bits"))
 
 
 def api_orders_step(t: Tables, run_date) -> DataFrame:
@@ -122,22 +59,60 @@ def customers_step(t: Tables, run_date) -> DataFrame:
 
 def advance_keyed(store: StateStore, name: str, state: DataFrame | None, batch: DataFrame,
                   key: str, load=None) -> DataFrame:
-    """Merge a batch into keyed state and persist the result; a NULL or
+    """Merge a batch into keyed state and persist what changed; a NULL or
     repeated batch key fails the step before anything is persisted.
 
     The batch is built and written once; the key check and the merge read that copy.
     """
     batch = written(batch, f"{name}-batch")
     ST.check_unique_key(batch, key)
-    merged = batch if state is None else ST.merge_upsert(state, batch, key)
-    return store.write(merged, name, load)
+    return store.write(batch, name, load, key=key) if state is None else store.merge(batch, name, key, load)
+
 
+def advance_history(store: StateStore, current: DataFrame, run_date, mark: str | None = None) -> DataFrame:
+    """One type 2 step of the customer history: only open versions are read and written."""
+    nxt = ST.scd2_snapshot(store.open_versions("customer_history"), current, "cpf", SCD2_CHECK_COLUMNS, run_date)
+    return store.extend_history(nxt, "customer_history", run_date, mark)
 
-def advance_history(store: StateStore, history: DataFrame | None, current: DataFrame,
-                    run_date) -> DataFrame:
-    """One type 2 step of the customer history, persisted."""
-    nxt = ST.scd2_snapshot(history, current, "cpf", SCD2_CHECK_COLUMNS, run_date)
-    return store.write(nxt, "customer_history", run_date)
+
+# Versions whose daily sums are kept apart before they are added up into one.
+DAILY_PARTS = 16
+
+
+def daily_item_sums(store: StateStore) -> DataFrame:
+    """Order-line counts and sums per business day of the current state, kept up load by load.
+
+    Every load's changed lines are added to their days and the lines they replace are taken
+    away; days that no load touches aren't computed again.
+    """
+    items, sums = "stg_order_items", "daily_item_sums"
+    known = {c["of"]: c["parts"] for c in store.commits(sums).values()}
+    chain, version = [], store.versions[items]
+    while version not in known:
+        entry = store.commits(items)[version]
+        if entry["kind"] != "compact":  # else the rows are those of the version before
+            chain.append(version)
+            if entry["kind"] == "full":
+                break
+        version = entry["parent"]
+    parts = list(known.get(version, []))
+    for version in reversed(chain):
+        entry = store.commits(items)[version]
+        rows = store.read_parts(items, entry["parts"][-1:])
+        if entry["kind"] == "delta":
+            rows = rows.select(F.lit(1).alias("_sign"), *S.ORDER_ITEM_COLUMNS).unionByName(
+                rows.where("_old is not null").select(F.lit(-1).alias("_sign"), "_old.*"))
+        else:
+            rows, parts = rows.withColumn("_sign", F.lit(1)), []
+        number = store.new_version(sums)
+        M.daily_sums(M.with_revenue(rows), "data_item", "_sign").write.parquet(store.path(sums, number))
+        parts.append(f"v={number:05d}")
+        if len(parts) > DAILY_PARTS:
+            number = store.new_version(sums)
+            M.add_daily_sums(store.read_parts(sums, parts)).write.parquet(store.path(sums, number))
+            parts = [f"v={number:05d}"]
+        store.commit(sums, number, list(parts), entry["load"], of=version)
+    return M.add_daily_sums(store.read_parts(sums, parts))
 
 
 @dataclass
@@ -151,48 +126,64 @@ class BatchState:
     failed_steps: list = field(default_factory=list)
 
 
-def incremental_mart(t: Tables, items_state: DataFrame, api_state: DataFrame) -> DataFrame:
-    """The mart over keyed state: stored flags for order lines, API orders
-    flagged against the latest registers, one row per key on both sides."""
-    customers = R.latest_partition(t.raw_clientes)
-    products = R.latest_partition(t.raw_produtos)
-    items_f = M.with_revenue(items_state)
-    api_f = M.with_revenue(M.flag_by_existence(api_state, customers, products))
-    return M.commercial_health(api_f, items_f)
+def incremental_mart(t: Tables, state: BatchState) -> DataFrame:
+    """The mart over keyed state: order lines with their stored flags from the daily sums
+    kept by load, API orders flagged against the latest registers."""
+    api = M.with_revenue(M.flag_by_existence(state.api, t.latest("raw_clientes"), t.latest("raw_produtos")))
+    if state.store.versions.get("stg_order_items"):
+        return M.commercial_health(api, item_sums=daily_item_sums(state.store))
+    return M.commercial_health(api, M.with_revenue(state.items))
 
 
 def published_tables(t: Tables, state: BatchState) -> dict[str, DataFrame]:
     """The five published tables computed from a run's state (lazy)."""
-    customers = R.latest_partition(t.raw_clientes)
-    products = S.stg_products(R.latest_partition(t.raw_produtos))
+    customers = t.latest("raw_clientes")
+    products = S.stg_products(t.latest("raw_produtos"))
     bridge = R.customer_bridge(customers)
     return {
         "dim_customer": M.dim_customer(state.history),
         "dim_product": M.dim_product(products),
         "fct_order_items": M.fct_order_items(state.items),
         "fct_api_orders": M.fct_api_orders(state.api, bridge, M.dim_product(products)),
-        "commercial_health_incremental": incremental_mart(t, state.items, state.api),
+        "commercial_health_incremental": incremental_mart(t, state),
     }
 
 
-# What the errors of refused loads say.
-REFUSED_LOAD = ("NULL or repeated", "order without pedido_id", "differing orders share a pedido_id")
+# Each state's place in a run and the source whose loads it follows.
+SOURCES = {"customer_history": ("history", "raw_clientes"), "stg_order_items": ("items", "raw_itens_pedido"),
+           "stg_api_orders": ("api", "landed_api_pages")}
+
+
+class LoadMarks(dict):
+    """The load dates of each source with the marks of their rows, looked up when first asked for."""
+
+    def __init__(self, t: Tables):
+        super().__init__()
+        self.t = t
+
+    def __missing__(self, name: str) -> dict:
+        self[name] = self.t.load_marks(name)
+        return self[name]
 
 
 class DailyBatch:
     """The daily batch over every load in date order, with persisted state.
 
     With the ``work_dir`` of an earlier run, ``run()`` continues from its state and
-    processes new loads only. A load that arrives after later ones is put in its
+    processes loads that are new or have changed only. A load that arrives after later ones is put in its
     place: the state goes back to the version before it and the later loads run
-    again. ``run(dates)`` replays the given loads on top of the current state.
+    again. ``run(dates)`` replays the given loads on top of the current state. With
+    ``whole_pulls`` an API pull that lacks a page is refused instead of loaded short.
     """
 
     def __init__(self, spark: SparkSession, root: str, work_dir: str | None = None,
-                 stop_on_failure: bool = False):
+                 stop_on_failure: bool = False, whole_pulls: bool = False,
+                 moved: dict[str, str] | None = None):
         self.spark = spark
-        self.t = Tables(spark, root)
+        self.t = Tables(spark, root, moved)
+        self.marks = LoadMarks(self.t)
         self.stop_on_failure = stop_on_failure
+        self.whole_pulls = whole_pulls
         store = StateStore(spark, work_dir or new_run_dir(spark, "daily-batch"))
         self.state = BatchState(store, store.read("stg_order_items"), store.read("stg_api_orders"),
                                 store.read("customer_history"))
@@ -208,7 +199,7 @@ class DailyBatch:
         if self.state.items is None:
             self.state.items = empty([], S_.stg_order_items_keyed(
                 none_of("raw_itens_pedido"), R.customer_bridge(none_of("raw_clientes")),
-                none_of("raw_produtos")).schema)
+                R.key_bits(none_of("raw_produtos"), "produto_id")).schema)
         if self.state.api is None:
             self.state.api = empty([], S_.stg_api_orders(none_of("landed_api_pages")).schema)
         if self.state.history is None:
@@ -216,53 +207,67 @@ class DailyBatch:
             self.state.history = empty([], ST.scd2_snapshot(
                 None, current, "cpf", SCD2_CHECK_COLUMNS, "1970-01-01").schema)
 
-    def item_dates(self):
-        return load_dates(self.t.raw_itens_pedido)
+    def item_dates(self) -> list:
+        return list(self.marks["raw_itens_pedido"])
 
-    def api_dates(self):
-        return load_dates(self.t.landed_api_pages)
+    def api_dates(self) -> list:
+        return list(self.marks["landed_api_pages"])
 
-    def customer_dates(self):
-        return load_dates(self.t.raw_clientes)
+    def customer_dates(self) -> list:
+        return list(self.marks["raw_clientes"])
 
     def step_items(self, run_date) -> DataFrame:
         s = self.state
-        s.items = advance_keyed(s.store, "stg_order_items", s.items,
-                                order_items_step(self.t, run_date), "item_id", run_date)
+        s.items = s.store.merge(order_items_step(self.t, run_date), "stg_order_items", "item_id", run_date,
+                                self.marks["raw_itens_pedido"].get(run_date))
         return s.items
 
     def step_api(self, run_date, orders: DataFrame | None = None) -> DataFrame:
         """Merge one pull: the given typed ``orders``, or those of the day's landed bodies."""
         s = self.state
+        if self.whole_pulls and not RP.api_page_completeness(R.partition_at(self.t.landed_api_pages, run_date)).isEmpty():
+            raise ST.RefusedBatch(f"API pull of {run_date}: pages are missing")
         orders = api_orders_step(self.t, run_date) if orders is None else orders
-        s.api = advance_keyed(s.store, "stg_api_orders", s.api, orders, "pedido_id", run_date)
+        try:
+            orders = written(orders, "api-orders")
+        except Exception as exc:
+            if any(m in str(exc) for m in S.REFUSED_PULL):
+                raise ST.RefusedBatch(f"API pull of {run_date}: orders without or with conflicting ids") from exc
+            raise
+        s.api = s.store.merge(orders, "stg_api_orders", "pedido_id", run_date, self.marks["landed_api_pages"].get(run_date))
         return s.api
 
     def step_history(self, run_date) -> DataFrame:
         s = self.state
-        s.history = advance_history(s.store, s.history, customers_step(self.t, run_date), run_date)
+        s.history = advance_history(s.store, customers_step(self.t, run_date), run_date,
+                                    self.marks["raw_clientes"].get(run_date))
         return s.history
 
-    def _step(self, name: str, run_date, fn) -> None:
+    def attempt(self, name: str, run_date, fn) -> None:
         """Run one step. With ``stop_on_failure`` off, a load whose rows are refused
-        (a NULL or repeated key, conflicting orders) is recorded as failed, its state
-        stays as it was, and later loads still run. Any other error is raised."""
+        (a NULL or repeated key, conflicting orders, missing pages) is recorded as failed, its
+        state stays as it was, and later loads still run. Any other error is raised."""
         try:
             fn(run_date)
-        except Exception as exc:
-            if self.stop_on_failure or not any(m in str(exc) for m in REFUSED_LOAD):
+        except ST.RefusedBatch as exc:
+            if self.stop_on_failure:
                 raise
-            LOG.error("step %s of %s failed; state left unchanged: %s", name, run_date,
-                      str(exc).splitlines()[0][:500])
+            LOG.error("step %s of %s refused; state left unchanged: %s", name, run_date, exc)
+            self.state.store.pass_over(name, run_date, self.marks[SOURCES[name][1]].get(run_date))
             self.state.failed_steps.append((name, run_date))
 
-    def _due(self, name: str, attribute: str, loads: list) -> list:
-        """The loads ``name`` still needs: from the first one it lacks on, with the
+    def go_back(self, name: str, load) -> None:
+        """Take one state back to just before ``load``."""
+        setattr(self.state, SOURCES[name][0], self.state.store.rewind(name, load))
+
+    def _due(self, name: str, loads: list) -> list:
+        """The loads ``name`` still needs: from the first one that is new or has changed on, with the
         state taken back to just before it."""
-        missed = [d for d in loads if self.state.store.lacks(name, d)]
+        marks = self.marks[SOURCES[name][1]]
+        missed = [d for d in loads if self.state.store.lacks(name, d, marks[d])]
         if not missed:
             return []
-        setattr(self.state, attribute, self.state.store.rewind(name, missed[0]))
+        self.go_back(name, missed[0])
         return [d for d in loads if d >= missed[0]]
 
     def run(self, dates=None, items: bool = True, api: bool = True, history: bool = True,
@@ -271,22 +276,22 @@ class DailyBatch:
 
         ``after_load(date, state)`` is called once all steps of a date are done.
         """
-        steps = [("customer_history", "history", self.step_history, self.customer_dates, history),
-                 ("stg_order_items", "items", self.step_items, self.item_dates, items),
-                 ("stg_api_orders", "api", self.step_api, self.api_dates, api)]
+        steps = [("customer_history", self.step_history, self.customer_dates, history),
+                 ("stg_order_items", self.step_items, self.item_dates, items),
+                 ("stg_api_orders", self.step_api, self.api_dates, api)]
         todo = []
-        for name, attribute, step, found, wanted in steps:
+        for name, step, found, wanted in steps:
             loads = found() if wanted else []
-            due = self._due(name, attribute, loads) if dates is None else [d for d in loads if d in set(dates)]
+            due = self._due(name, loads) if dates is None else [d for d in loads if d in set(dates)]
             todo.append((name, step, due))
         for d in sorted({d for _, _, due in todo for d in due}):
             for name, step, due in todo:
                 if d in due:
-                    self._step(name, d, step)
+                    self.attempt(name, d, step)
             if publish_mart or after_load:
                 self.fill_missing_states()
             if publish_mart:
-                self.state.store.publish(incremental_mart(self.t, self.state.items, self.state.api),
+                self.state.store.publish(incremental_mart(self.t, self.state),
                                          "mart_saude_comercial")
             if after_load:
                 after_load(d, self.state)
@@ -295,11 +300,3 @@ class DailyBatch:
 
     def published(self) -> dict[str, DataFrame]:
         return published_tables(self.t, self.state)
-
-    def resume(self, versions: dict[str, int]) -> None:
-        """Continue from state versions recorded by an earlier, interrupted run."""
-        store = self.state.store
-        store.versions = dict(versions)
-        self.state.items = store.read("stg_order_items")
-        self.state.api = store.read("stg_api_orders")
-        self.state.history = store.read("customer_history")

@@ -16,6 +16,8 @@ ORDER_ITEM_COLUMNS = ["item_id", "pedido_id", "cliente_id", "produto_id", "data_
                       "fk_produto_valido", "quantidade_valida"]
 API_ORDER_COLUMNS = ["pedido_id", "cliente_id", "produto_id", "data_pedido", "updated_at",
                      "status", "quantidade", "valor_unitario"]
+# What the errors of a pull that can't be merged say.
+REFUSED_PULL = ("API pull: order without pedido_id", "API pull: differing orders share a pedido_id")
 
 
 def fail_when(df: DataFrame, condition, message: str) -> DataFrame:
@@ -77,13 +79,12 @@ def stg_order_items(raw_items_load: DataFrame, bridge: DataFrame, products: Data
         .select(*ORDER_ITEM_COLUMNS)
 
 
-def stg_order_items_keyed(raw_items_load: DataFrame, bridge: DataFrame, product_keys: DataFrame) -> DataFrame:
+def stg_order_items_keyed(raw_items_load: DataFrame, bridge: DataFrame, product_bits: DataFrame) -> DataFrame:
     """The order-line build used as keyed state: product validity is an existence
-    test against the distinct ``product_keys`` (it never multiplies rows). The merge into state rejects a
-    NULL or repeated item_id after the customer match."""
+    test against the bitmaps of catalog ids (it never multiplies rows)."""
     typed = typed_order_items(raw_items_load)
     enriched = R.resolve_customer(typed, bridge)
-    enriched = R.flag_key_exists(enriched, product_keys, "produto_id", "fk_produto_valido", keys_are_distinct=True)
+    enriched = R.flag_by_bits(enriched, product_bits, "produto_id", "fk_produto_valido")
     return enriched.withColumn("quantidade_valida", C.quantity_valid("quantidade")) \
         .select(*ORDER_ITEM_COLUMNS)
 
@@ -131,9 +132,9 @@ def _one_row_per_order(raw_orders: DataFrame) -> DataFrame:
     per_id = typed.groupBy("pedido_id").agg(
         F.min_by(row, F.col("_obj_json")).alias("_row"),
         F.min("_obj_json").alias("_lo"), F.max("_obj_json").alias("_hi"))
-    per_id = fail_when(per_id, F.col("pedido_id").isNull(), "API pull: order without pedido_id")
+    per_id = fail_when(per_id, F.col("pedido_id").isNull(), REFUSED_PULL[0])
     per_id = fail_when(per_id, F.col("_lo") != F.col("_hi"),
-                       "API pull: differing orders share a pedido_id")
+                       REFUSED_PULL[1])
     return per_id.select("pedido_id", *[F.col(f"_row.{c}").alias(c)
                                         for c in API_ORDER_COLUMNS if c != "pedido_id"])
 
@@ -148,9 +149,9 @@ def stg_api_orders_by_load(pages: DataFrame) -> DataFrame:
     per_id = typed.groupBy("dt", "pedido_id").agg(
         F.min_by(row, F.col("_obj_json")).alias("_row"),
         F.min("_obj_json").alias("_lo"), F.max("_obj_json").alias("_hi"))
-    per_id = fail_when(per_id, F.col("pedido_id").isNull(), "API pull: order without pedido_id")
+    per_id = fail_when(per_id, F.col("pedido_id").isNull(), REFUSED_PULL[0])
     per_id = fail_when(per_id, F.col("_lo") != F.col("_hi"),
-                       "API pull: differing orders share a pedido_id")
+                       REFUSED_PULL[1])
     return per_id.select("dt", "pedido_id", *[F.col(f"_row.{c}").alias(c)
                                               for c in API_ORDER_COLUMNS if c != "pedido_id"])
 
@@ -166,5 +167,5 @@ def stg_api_orders_by_load_with_object(pages: DataFrame) -> DataFrame:
     objs = api_pages.flatten_order_objects(pages.select("dt", "body"))
     raw = objs.select("dt", *api_pages.order_fields(), "_obj_json")
     typed = api_orders_typed(raw, keep=["dt", "_obj_json"]).dropDuplicates(["dt", "_obj_json"])
-    typed = fail_when(typed, F.col("pedido_id").isNull(), "API pull: order without pedido_id")
+    typed = fail_when(typed, F.col("pedido_id").isNull(), REFUSED_PULL[0])
     return typed.withColumnRenamed("dt", "_src_dt")

@@ -1,13 +1,16 @@
 """Sinks: landing files, raw partition loads and published tables.
 
-Every writer targets a deterministic path and overwrites it, so a rerun of the
-same day replaces that day's output and never appends duplicates.
+Loads target a deterministic path and overwrite it, so a rerun of the same day
+replaces that day's output and never appends duplicates. Published tables are
+versioned and switch to a new version only when it is complete.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from mercurio.storage import child_names, commit_bytes, remove_folder
+
 
 def dated_path(root: str, source: str, run_date) -> str:
     """``<root>/<source>/dt=YYYY-MM-DD``."""
@@ -56,10 +59,37 @@ def write_partition(df: DataFrame, table_root: str, run_date) -> str:
     return target
 
 
-def publish_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Materialize a model as a fully replaced Parquet table and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+# Table versions that this process wrote; only these are ever removed.
+_WRITTEN: set[str] = set()
+
+
+def publish_table(spark: SparkSession, df: DataFrame, path: str, keep: int = 2) -> DataFrame:
+    """Write ``df`` as the next version of the table at ``path`` and read it back.
+
+    Each version has a folder of its own and counts once its commit file exists, so an
+    interrupted publication leaves the previous table readable. Of the versions that this
+    process wrote, those older than the newest ``keep`` are removed; others are left to the
+    storage's retention rule.
+    """
+    path = path.rstrip("/")
+    taken = [int(v.removeprefix("v=")) for v in child_names(spark, path) if v.startswith("v=")]
+    version = max(taken, default=0) + 1
+    target = f"{path}/v={version:05d}"
+    df.write.parquet(target)
+    _WRITTEN.add(target)
+    commit_bytes(spark, f"{path}/_commits/{version:05d}", b"")
+    for old in sorted(t for t in _WRITTEN if t.rpartition("/")[0] == path)[:-keep]:
+        remove_folder(spark, old)
+        _WRITTEN.remove(old)
+    return spark.read.parquet(target)
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a published table."""
+    done = [c for c in child_names(spark, f"{path.rstrip('/')}/_commits") if c.isdigit()]
+    if not done:
+        raise FileNotFoundError(f"no published table at {path}")
+    return spark.read.parquet(f"{path.rstrip('/')}/v={max(done)}")
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,14 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(target))
 
 
+def file_marks(spark: SparkSession, path: str) -> str:
+    """The names, sizes and times of the data files in a folder, as one checksum."""
+    fs, target = _open(spark, path)
+    files = sorted(f"{s.getPath().getName()}:{s.getLen()}:{s.getModificationTime()}" for s in fs.listStatus(target)
+                   if s.getPath().getName()[0] not in "_.")
+    return hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+
+
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
     """Write one new file; an existing one is an error."""
     fs, target = _open(spark, path)
@@ -47,6 +56,12 @@ def commit_bytes(spark: SparkSession, path: str, data: bytes) -> None:
         raise OSError(f"could not commit {path}")
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself."""
+    fs, target = _open(spark, path)
+    fs.delete(target, True)
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of one small file."""
     fs, target = _open(spark, path)

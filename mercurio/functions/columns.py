@@ -172,12 +172,17 @@ def business_day(col) -> Column:
     return F.to_date(_c(col))
 
 
+def strip_space(col) -> Column:
+    """Text without leading and trailing white space of any kind, tabs and no-break spaces included."""
+    return F.regexp_replace(_c(col), r"(?U)^\s+|\s+$", "")
+
+
 def split_name_category(col) -> Column:
     """Struct (name, category) split at the last ``(...)``; no match: (trimmed, NULL)."""
     c = _c(col)
     matched = c.rlike(NAME_CATEGORY)
-    name = F.when(matched, F.trim(F.regexp_extract(c, NAME_CATEGORY, 1))).otherwise(F.trim(c))
-    cat = F.when(matched, F.trim(F.regexp_extract(c, NAME_CATEGORY, 2)))
+    name = F.when(matched, strip_space(F.regexp_extract(c, NAME_CATEGORY, 1))).otherwise(strip_space(c))
+    cat = F.when(matched, strip_space(F.regexp_extract(c, NAME_CATEGORY, 2)))
     return F.struct(name.alias("name"), cat.alias("category"))
 
 

@@ -104,6 +104,28 @@ def unparsed_pages(pages: DataFrame) -> DataFrame:
     return unparsed(parse_pages(pages))
 
 
+def unseen_layouts(pages: DataFrame) -> DataFrame:
+    """Product names and prices of pages that none of the described layouts fits, one row per repeated element."""
+    ship_package(pages.sparkSession)
+
+    def extract(batches):
+        from mercurio.functions.html import STRATEGIES, parse_tree, run_strategy
+        from mercurio.functions.repeated import repeated_records
+
+        for batch in batches:
+            rows = []
+            for page_id, dt, html in zip(*(c.to_pylist() for c in batch.columns)):
+                root, nodes = parse_tree(html or "")
+                if not any(run_strategy(s, root, nodes) for s in STRATEGIES if s != "fallback"):
+                    rows += [(page_id, dt, i, *record) for i, record in enumerate(repeated_records(root, nodes), 1)]
+            columns = zip(*rows) if rows else [[]] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (
+                pa.int64(), pa.date32(), pa.int32(), pa.string(), pa.float64()))], names=["page_id", "dt", "row_no", "produto_nome", "preco"])
+
+    return pages.select("page_id", "dt", "html").mapInArrow(
+        extract, "page_id long, dt date, row_no int, produto_nome string, preco double").dropDuplicates(["page_id", "row_no"])
+
+
 def fallback_check(parsed: DataFrame) -> DataFrame:
     """Per collection day: quotes, fallback rows, unparsed pages and a warning flag.
 

@@ -7,6 +7,7 @@ publish tables, the DataFrame read back from what they wrote).
 
 from __future__ import annotations
 
+import datetime
 import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -24,7 +25,7 @@ from mercurio.plans import prices as PR
 from mercurio.plans import reports as RP
 from mercurio.plans import staging as S
 from mercurio.plans.daily import DailyRun, StopRequested, build_report
-from mercurio.plans.runs import DailyBatch, incremental_mart
+from mercurio.plans.runs import DailyBatch, incremental_mart, published_facts
 from mercurio.plans.store import StateStore
 from mercurio.session import new_run_dir
 from mercurio.schemas import QUOTE, RAW_PEDIDOS_API
@@ -238,6 +239,61 @@ def backfill_missed_load(spark: SparkSession, root: str, missed=None, out: str |
                              for name in sorted(tables["after"])])
 
 
+PUBLISHED_KEYS = {"dim_customer": "cpf", "dim_product": "produto_id", "fct_order_items": "item_id", "fct_api_orders": "pedido_id",
+                  "commercial_health_incremental": "data"}
+
+
+def published_table_changes(spark: SparkSession, root: str, load=None, out: str | None = None) -> DataFrame:
+    """Rows of the published tables that one load (default: the newest) added, removed or changed."""
+    out = out or new_run_dir(spark, "table-changes")
+    t = Tables(spark, root)
+    if load is None:
+        load = max((d for name in ("raw_clientes", "raw_produtos", "raw_itens_pedido", "landed_api_pages") for d in t.load_marks(name)),
+                   default=datetime.date.max - datetime.timedelta(1))
+    tables = []
+    for before in (load, load + datetime.timedelta(1)):
+        batch = DailyBatch(spark, root, f"{out}/build", before=before)
+        batch.run()
+        tables.append({name: batch.state.store.publish(df, name) for name, df in batch.published().items()})
+    return R.stack_metrics(*[CH.row_changes(name, key, tables[0][name], tables[1][name]) for name, key in PUBLISHED_KEYS.items()])
+
+
+def source_profile_history(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Profile of every source column in each load, from sketches that are stored once per load.
+
+    Given the folder of an earlier run, only loads that are new or have changed are read.
+    """
+    t, store = Tables(spark, root), StateStore(spark, state_dir or new_run_dir(spark, "source-profiles"))
+    parts = []
+    for table in ("raw_clientes", "raw_produtos", "raw_itens_pedido"):
+        for day, mark in t.load_marks(table).items():
+            if store.lacks(f"{table}-{day}", day, mark):
+                store.write(PF.column_sketches(R.partition_at(getattr(t, table), day)), f"{table}-{day}", day, mark=mark)
+            parts.append(store.read(f"{table}-{day}").select(F.lit(table).alias("table_name"), F.lit(day).alias("dt"), "*"))
+    if not parts:
+        empty = "table_name string, dt date, column_name string, rows long, null_values long, sketch binary"
+        parts = [spark.createDataFrame([], empty)]
+    return PF.profile_history(R.stack_metrics(*parts))
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly cohorts of real customers by first purchase, with who came back and their revenue."""
+    b = DailyBatch(spark, root)
+    b.run(history=False)
+    published = published_facts(b.t, b.state)
+    return RP.customer_retention(published["fct_order_items"], published["fct_api_orders"])
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Products that share orders of the latest load more often than chance."""
+    return RP.products_bought_together(Tables(spark, root).latest("raw_itens_pedido"))
+
+
+def extract_unseen_layouts(spark: SparkSession, root: str) -> DataFrame:
+    """Product names and prices from captured pages in layouts that nobody has described."""
+    return EX.unseen_layouts(_price_pages(spark, root))
+
+
 def reload_late_inputs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Run the daily tables without each day's last landed API page and price page, let these land,
     run again, and report what they changed.

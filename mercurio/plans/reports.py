@@ -10,6 +10,7 @@ from mercurio.operators import profile as PF
 from mercurio.operators import relational as R
 from mercurio.plans import staging as S
 from mercurio.sources import api_pages
+from mercurio.storage import written
 
 ITEM_FILE_ROWS = 50_000
 
@@ -324,3 +325,38 @@ def revenue_by_category(fct_items: DataFrame, dim_product: DataFrame) -> DataFra
         F.sum("receita").cast("decimal(38,9)").alias("receita"),
         F.sum("quantidade").cast("bigint").alias("quantidade"),
         F.count_distinct("produto_id").alias("produtos"))
+
+
+def customer_retention(items: DataFrame, api: DataFrame) -> DataFrame:
+    """Per source, month of first purchase and months since: customers buying again, and their revenue.
+
+    Purchases are reduced to one row per customer and month before anything else.
+    """
+    sources = [fact.where(F.col("cliente_cpf").isNotNull() & F.col(time).isNotNull()).groupBy(
+        "cliente_cpf", F.trunc(time, "month").alias("_month")).agg(F.sum("receita").alias("receita")).withColumn("source", F.lit(source))
+        for source, fact, time in (("itens", items, "data_item"), ("api", api, "data_pedido"))]
+    months = R.stack_metrics(*sources).withColumn("safra", F.min("_month").over(Window.partitionBy("source", "cliente_cpf")))
+    since = F.months_between("_month", "safra").cast("int").alias("meses")
+    cohorts = months.groupBy("source", "safra", since).agg(
+        F.count("*").alias("clientes"), F.sum("receita").cast("decimal(38,9)").alias("receita"))
+    everyone = F.max(F.when(F.col("meses") == 0, F.col("clientes"))).over(Window.partitionBy("source", "safra"))
+    return cohorts.withColumn("clientes_safra", everyone).select(
+        "source", "safra", "meses", "clientes", "clientes_safra", C.pct_half_up("clientes", "clientes_safra").alias("retencao_pct"), "receita")
+
+
+def products_bought_together(items: DataFrame) -> DataFrame:
+    """Pairs of products that share orders, with how much more often than chance (``lift``).
+
+    Every pair is returned, so its cost grows with the pairs of an order; an order with very
+    many products is split by Spark's skew handling, as both sides of the join are plain rows.
+    """
+    lines = written(items.where("pedido_id is not null and produto_id is not null").select("pedido_id", "produto_id").distinct(), "baskets")
+    orders = lines.select("pedido_id").distinct().count()
+    sold = written(lines.groupBy("produto_id").agg(F.count("*").alias("_n")), "products-sold")
+    other = lines.select("pedido_id", F.col("produto_id").alias("produto_b"))
+    pairs = lines.withColumnRenamed("produto_id", "produto_a").join(other, "pedido_id").where("produto_a < produto_b")
+    counted = pairs.groupBy("produto_a", "produto_b").agg(F.count("*").alias("pedidos_ambos"))
+    for side in "ab":
+        counted = counted.join(sold.select(F.col("produto_id").alias(f"produto_{side}"), F.col("_n").alias(f"pedidos_{side}")), f"produto_{side}")
+    lift = F.col("pedidos_ambos").cast("double") * orders / (F.col("pedidos_a").cast("double") * F.col("pedidos_b"))
+    return counted.select("produto_a", "produto_b", "pedidos_ambos", "pedidos_a", "pedidos_b", lift.alias("lift"))

@@ -130,21 +130,25 @@ def incremental_mart(t: Tables, state: BatchState) -> DataFrame:
     """The mart over keyed state: order lines with their stored flags from the daily sums
     kept by load, API orders flagged against the latest registers."""
     api = M.with_revenue(M.flag_by_existence(state.api, t.latest("raw_clientes"), t.latest("raw_produtos")))
-    if state.store.versions.get("stg_order_items"):
+    if state.store.holds("stg_order_items"):
         return M.commercial_health(api, item_sums=daily_item_sums(state.store))
     return M.commercial_health(api, M.with_revenue(state.items))
 
 
+def published_facts(t: Tables, state: BatchState) -> dict[str, DataFrame]:
+    """Both order facts computed from a run's state (lazy)."""
+    return {
+        "fct_order_items": M.fct_order_items(state.items),
+        "fct_api_orders": M.fct_api_orders(state.api, R.customer_bridge(t.latest("raw_clientes")), t.latest("raw_produtos")),
+    }
+
+
 def published_tables(t: Tables, state: BatchState) -> dict[str, DataFrame]:
     """The five published tables computed from a run's state (lazy)."""
-    customers = t.latest("raw_clientes")
-    products = S.stg_products(t.latest("raw_produtos"))
-    bridge = R.customer_bridge(customers)
     return {
         "dim_customer": M.dim_customer(state.history),
-        "dim_product": M.dim_product(products),
-        "fct_order_items": M.fct_order_items(state.items),
-        "fct_api_orders": M.fct_api_orders(state.api, bridge, M.dim_product(products)),
+        "dim_product": M.dim_product(S.stg_products(t.latest("raw_produtos"))),
+        **published_facts(t, state),
         "commercial_health_incremental": incremental_mart(t, state),
     }
 
@@ -178,9 +182,9 @@ class DailyBatch:
 
     def __init__(self, spark: SparkSession, root: str, work_dir: str | None = None,
                  stop_on_failure: bool = False, whole_pulls: bool = False,
-                 moved: dict[str, str] | None = None):
+                 moved: dict[str, str] | None = None, before=None):
         self.spark = spark
-        self.t = Tables(spark, root, moved)
+        self.t = Tables(spark, root, moved, before)
         self.marks = LoadMarks(self.t)
         self.stop_on_failure = stop_on_failure
         self.whole_pulls = whole_pulls

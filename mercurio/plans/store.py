@@ -68,17 +68,18 @@ class StateStore:
         self._commits.setdefault(name, {})[version] = entry
         self.versions[name] = version
 
+    def holds(self, name: str) -> bool:
+        """Whether the current version of ``name`` has any files; it has none before a load was accepted."""
+        return bool(self.commits(name).get(self.versions.get(name, 0), {}).get("parts"))
+
     def read_parts(self, name: str, parts: list[str]) -> DataFrame:
         return self.spark.read.parquet(*[f"{self.root}/{name}/{p}" for p in parts])
 
     def read(self, name: str) -> DataFrame | None:
         """The current version of ``name``, if there is one. Of a key's rows the newest counts."""
-        version = self.versions.get(name)
-        if not version:
-            return None
-        entry = self.commits(name)[version]
-        if not entry["parts"]:
+        if not self.holds(name):
             return None
+        entry = self.commits(name)[self.versions[name]]
         if "key" not in entry or len(entry["parts"]) == 1:
             return self.read_parts(name, entry["parts"])
         base, key = self.read_parts(name, entry["parts"][:1]), entry["key"]
@@ -144,9 +145,9 @@ class StateStore:
 
     def open_versions(self, name: str) -> DataFrame | None:
         """The rows of a type 2 history that are still open."""
-        entry = self.commits(name).get(self.versions.get(name, 0))
-        if not entry or not entry["parts"]:
+        if not self.holds(name):
             return None
+        entry = self.commits(name)[self.versions[name]]
         return self.read_parts(name, [p for p in entry["parts"] if p.endswith("=open")] or entry["parts"])
 
     def extend_history(self, rows: DataFrame, name: str, load, mark: str | None = None) -> DataFrame:

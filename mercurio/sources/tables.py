@@ -36,25 +36,28 @@ def load_dates(df: DataFrame, col: str = "dt") -> list:
 class Tables:
     """Lazy access to the tables of one data folder: ``Tables(spark, root).raw_clientes``.
 
-    ``moved`` names tables that lie in another folder.
+    ``moved`` names tables that lie in another folder; ``before`` leaves out loads from that day on.
     """
 
-    def __init__(self, spark: SparkSession, root: str, moved: dict[str, str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, moved: dict[str, str] | None = None, before: datetime.date | None = None):
         # Business days and zone-less times are UTC whatever the caller's session says.
         apply_job_conf(spark)
         self.spark = spark
         self.root = root
         self.moved = moved or {}
+        self.before = before
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.moved.get(name, self.root), name)
+        rows = read_table(self.spark, self.moved.get(name, self.root), name)
+        return rows if self.before is None else rows.where(F.col("dt") < F.lit(self.before))
 
     def _loads(self, name: str) -> tuple[str, list[str]]:
         """A table's folder and its ``dt=`` subfolders, newest first."""
         folder = table_path(self.spark, self.moved.get(name, self.root), name)
-        return folder, sorted((c for c in child_names(self.spark, folder) if c.startswith("dt=")), reverse=True)
+        loads = sorted((c for c in child_names(self.spark, folder) if c.startswith("dt=")), reverse=True)
+        return folder, [c for c in loads if self.before is None or c < f"dt={self.before}"]
 
     def latest(self, name: str) -> DataFrame:
         """Rows of a table's newest load that has any.

@@ -31,17 +31,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates.
 
-    Of rows that repeat one id a single one stays; rows without an id stay only if their
-    whole group has none, as they can't be told apart, one for each text.
+    Rows are told apart by id and text: different texts under one id are judged on their own,
+    and of rows that repeat both a single one stays. Rows without an id come last in their group.
     """
     apply_job_conf(spark)
-    groups = near_duplicates(docs, words_per_shingle=3, max_bits=2)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(F.count("*").alias("_rows"))
-    kept = docs.join(first.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    single = kept.where("_rows = 1").select(*docs.columns)
-    repeated = kept.where("_rows > 1").select(*docs.columns)
-    named = repeated.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return single.unionByName(named).unionByName(repeated.where("doc_id is null").dropDuplicates(["text"]))
+    keyed = docs.withColumn("_document", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text")))
+    groups = near_duplicates(keyed, words_per_shingle=3, max_bits=2, id_col="_document")
+    first = groups.where(F.col("_document") == F.col("component_id")).groupBy("_document").agg(F.count("*").alias("_rows"))
+    kept = keyed.join(first, "_document")
+    return kept.where("_rows = 1").select(*docs.columns).unionByName(
+        kept.where("_rows > 1").dropDuplicates(["_document"]).select(*docs.columns))
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

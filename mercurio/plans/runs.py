@@ -267,8 +267,7 @@ class DailyBatch:
     def _due(self, name: str, loads: list) -> list:
         """The loads ``name`` still needs: from the first one that is new or has changed on, with the
         state taken back to just before it."""
-        marks = self.marks[SOURCES[name][1]]
-        missed = [d for d in loads if self.state.store.lacks(name, d, marks[d])]
+        missed = [d for d in loads if self.state.store.lacks(name, d, self.marks[SOURCES[name][1]][d])]
         if not missed:
             return []
         self.go_back(name, missed[0])

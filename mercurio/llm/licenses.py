@@ -1,14 +1,16 @@
-"""Licence notices in documents, confirmed word by word and weighed by conditional compression.
+"""Licence notices in documents, ranked by conditional compression and confirmed word by word.
 
-Each notice has telling words, such as name and version, which must stand in a text
-exactly. Around every place where they do, the other words are compared. Where notices
-overlap, the one with most matching words stays; between equals, the one that saves most
-bytes as a raw zstandard dictionary for the passage.
+The passages around words such as "licence" are compressed with each standard notice as a raw
+zstandard dictionary. Notices that save bytes are tried in that order: their telling words, such
+as name and version, must stand in the text exactly, the other words nearly so. Where confirmed
+notices overlap, the one that saves most bytes over the whole passage stays.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -82,6 +84,8 @@ FOUND = "array<struct<license:string,start:int,end:int,saved:int,changed:int>>"
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 _SAME = {"licence": "license", "licenced": "licensed", "v": "version"}
 _NEVER = 1 << 20  # changes no notice may have
+LEVEL = 19  # finds the shortest coding; faster levels miss small savings
+AROUND = 16  # words of a candidate block on either side of its cues; no run of telling words is longer
 
 
 def _word(found: re.Match) -> str:
@@ -107,14 +111,36 @@ def _parsed(notices: tuple) -> list[tuple[list, list, list]]:
     return out
 
 
-@lru_cache(maxsize=64)
-def _compressor(notice: str | None):
+@lru_cache(maxsize=4)
+def _compressors(notices: tuple) -> list:
+    """A compressor without a dictionary, then one for each notice."""
     import zstandard as zstd
 
-    if notice is None:
-        return zstd.ZstdCompressor(level=3)
-    text = re.sub("[{}]", "", notice).lower().encode()
-    return zstd.ZstdCompressor(level=3, dict_data=zstd.ZstdCompressionDict(text, dict_type=zstd.DICT_TYPE_RAWCONTENT))
+    out = [zstd.ZstdCompressor(level=LEVEL, write_content_size=False)]
+    for _, notice in notices:
+        words = " ".join(_word(w) for w in _WORD.finditer(notice))
+        known = zstd.ZstdCompressionDict(words.encode("utf-8"), dict_type=zstd.DICT_TYPE_RAWCONTENT)
+        known.precompute_compress(level=LEVEL)
+        out.append(zstd.ZstdCompressor(level=LEVEL, write_content_size=False, dict_data=known))
+    return out
+
+
+def bytes_saved(words: list[str], notices: tuple) -> list[int]:
+    """By how many bytes each notice, known beforehand, shortens the compressed ``words``."""
+    data = " ".join(words).encode("utf-8", "replace")
+    alone, *given = (len(c.compress(data)) for c in _compressors(notices))
+    return [alone - size for size in given]
+
+
+def candidate_blocks(text: str, places: list[re.Match]) -> Iterator[tuple[int, int]]:
+    """Ranges of words that hold all cues of ``text`` with the words around them."""
+    starts = [w.start() for w in places]
+    covered = -1
+    for cue in re.finditer(CUE, text):
+        at = bisect_right(starts, cue.start()) - 1
+        if at > covered:
+            covered = at + AROUND
+            yield max(0, at - AROUND), covered + AROUND
 
 
 def wording_difference(wanted: list[tuple[str, int]], words: list[str]) -> tuple[int, int]:
@@ -133,6 +159,18 @@ def wording_difference(wanted: list[tuple[str, int]], words: list[str]) -> tuple
     return changed, row.index(changed)
 
 
+def _confirmed(words: list[str], at: int, notice: tuple[list, list, list], max_changed: float) -> tuple[int, int, int] | None:
+    """Words changed and range of words of ``notice`` if it stands around its telling words at ``at``."""
+    before, told, after = notice
+    most = int(max_changed * (len(before) + len(told) + len(after)))
+    end = at + len(told)
+    if words[at:end] != [word for word, _ in told]:
+        return None
+    earlier, back = wording_difference(before[::-1], words[max(0, at - len(before) - most):at][::-1])
+    later, on = wording_difference(after, words[end:end + len(after) + most])
+    return (earlier + later, at - back, end + on) if earlier + later <= most else None
+
+
 def find_notices(text: str | None, notices: tuple, max_changed: float = 0.2) -> list[dict]:
     """Notices in ``text`` in order: licence, span in characters, bytes saved and words changed.
 
@@ -142,36 +180,40 @@ def find_notices(text: str | None, notices: tuple, max_changed: float = 0.2) ->
     places = list(_WORD.finditer(text or ""))
     words = [_word(w) for w in places]
     parsed = _parsed(notices)
-    starts = {told[0][0]: [] for _, told, _ in parsed}
-    for at, word in enumerate(words):
-        if word in starts:
-            starts[word].append(at)
-    matches = []
-    for (name, notice), (before, told, after) in zip(notices, parsed):
-        size = len(before) + len(told) + len(after)
-        most = int(max_changed * size)
-        exact = [word for word, _ in told]
-        for at in starts[exact[0]]:
-            end = at + len(told)
-            if words[at:end] != exact:
-                continue
-            earlier, back = wording_difference(before[::-1], words[max(0, at - len(before) - most):at][::-1])
-            later, on = wording_difference(after, words[end:end + len(after) + most])
-            if earlier + later <= most:
-                first, last = at - back, end + on
-                span = places[first].start(), places[last - 1].end()
-                data = text[slice(*span)].lower().encode("utf-8", "replace")
-                saved = len(_compressor(None).compress(data)) - len(_compressor(notice).compress(data))
-                matches.append((earlier + later - size, -saved, first, last, {
-                    "license": name, "start": span[0], "end": span[1], "saved": saved, "changed": earlier + later}))
-    found, taken = [], bytearray(len(words))
-    for _, _, first, last, match in sorted(matches, key=lambda m: m[:4]):
-        if not any(taken[first:last]):
-            taken[first:last] = b"\1" * (last - first)
-            found.append(match)
+    matches = {}
+    for start, end in candidate_blocks(text or "", places):
+        block = words[start:end]
+        saved = bytes_saved(block, notices)
+        for n in sorted(range(len(notices)), key=lambda n: -saved[n]):
+            if saved[n] <= 0:
+                break
+            first = parsed[n][1][0][0]
+            for at in (start + i for i, word in enumerate(block) if word == first):
+                if (n, at) not in matches:
+                    matches[n, at] = _confirmed(words, at, parsed[n], max_changed)
+    found = []
+    for passage in _overlapping([(first, last, changed, n) for (n, _), match in matches.items() if match for changed, first, last in [match]]):
+        saved = bytes_saved(words[passage[0][0]:max(last for _, last, _, _ in passage)], notices)
+        kept = []
+        for first, last, changed, n in sorted(passage, key=lambda m: (-saved[m[3]], m[2] - sum(map(len, parsed[m[3]])), m)):
+            if all(last <= start or end <= first for start, end in kept):
+                kept.append((first, last))
+                found.append({"license": notices[n][0], "start": places[first].start(), "end": places[last - 1].end(),
+                              "saved": saved[n], "changed": changed})
     return sorted(found, key=lambda m: m["start"])
 
 
+def _overlapping(matches: list[tuple]) -> list[list[tuple]]:
+    """Matches (first word, end, ...) in order, those that overlap in one list."""
+    groups, reach = [], 0
+    for match in sorted(matches):
+        if match[0] >= reach:
+            groups.append([])
+        groups[-1].append(match)
+        reach = max(reach, match[1])
+    return groups
+
+
 def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, max_changed: float = 0.2, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """One row per document: its id and ``notices``, the licence notices of the whole text in order.

@@ -98,3 +98,48 @@ def test_name_version_and_terms_tell_licences_apart():
     assert named("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General\n"
                  "Public License as published by the Free Software Foundation; either version 2.1 of the License") == ["LGPL-2.1"]
     assert named("Licensed under CC BY-ND 4.0. Released under CC BY 3.0.") == ["CC-BY-ND-4.0", "CC-BY-3.0"]
+
+
+def test_ranked_notices_equal_a_trial_of_every_notice_everywhere():
+    """Notices with words changed, among words that notices use too."""
+    notices = tuple(licenses.NOTICES)
+    parsed = licenses._parsed(notices)
+    rng = random.Random(8)
+    filler = "the use of software is granted under a permission or license version 2 and this work for copy gnu general public cc by 4 3".split()
+
+    def every_trial(text):
+        places = list(licenses._WORD.finditer(text))
+        words = [licenses._word(w) for w in places]
+        matches = []
+        for (name, _), notice in zip(notices, parsed):
+            for at in range(len(words)):
+                if match := licenses._confirmed(words, at, notice, 0.2):
+                    matches.append((match[0] - sum(map(len, notice)), *match[1:], name))
+        kept = []
+        for _, first, last, name in sorted(matches):
+            if all(last <= start or end <= first for start, end, _ in kept):
+                kept.append((first, last, name))
+        return [(places[first].start(), places[last - 1].end(), name) for first, last, name in sorted(kept)]
+
+    total = 0
+    for _ in range(150):
+        words = []
+        for _ in range(rng.randint(1, 4)):
+            notice = re.sub("[{}]", "", rng.choice(notices)[1]).split()
+            for _ in range(rng.randint(0, 2)):
+                at = rng.randrange(len(notice))
+                notice[at:at + rng.randint(0, 1)] = [rng.choice(filler)]
+            words += notice + rng.choices(filler, k=rng.choice([0, 3, 30]))
+        text = " ".join(words)
+        found = [(n["start"], n["end"], n["license"]) for n in licenses.find_notices(text, notices)]
+        assert found == every_trial(text)
+        total += len(found)
+    assert total > 100
+
+
+def test_licences_of_odd_rows(spark):
+    rows = [(None, "Released under the MIT License.", 1), (4, "", 1), (4, "", 1), (5, None, None), (6, "license " * 5000 + "CC BY 4.0", 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, notices int")
+    found = sorted((r.doc_id or 0, [n.license for n in r.notices]) for r in licenses.scan_licenses(docs).collect())
+    assert found == [(0, ["MIT"]), (4, []), (4, []), (5, []), (6, [])]
+    assert licenses.scan_licenses(docs.where("false")).count() == 0

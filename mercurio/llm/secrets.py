@@ -60,8 +60,9 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     A span is (start, kind, end, value): characters of the text, end exclusive, ordered by
     start and then kind. A value is widely copied if more than ``max_owners`` owners, as many
     repositories and as many different texts have it, so copies of a leaking text don't make
-    its key an example; only candidates that are not are added, and only outside the base spans. NULL texts are empty, rows without an owner share
-    one unnamed owner, and repeated rows and NULL ids are kept as they are.
+    its key an example; only candidates that are not are added, and only outside the base spans.
+    NULL texts are empty, rows without an owner share one unnamed owner, and repeated rows and
+    NULL ids are kept as they are.
     ``text_key`` is the text's hash, for joining spans back to their text.
     """
     checkpoint_root(docs.sparkSession)
@@ -69,8 +70,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     none = F.array().cast(f"array<{_SPAN}>")
     named = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("_owner"),
                         F.coalesce(F.col(repository_col).cast("string"), F.lit("")).alias("_repository"), F.col(text_col).alias("_text"))
-    possible = F.lower(text)
-    possible = text.contains("AKIA") | F.greatest(*[possible.contains(w) for w in _WORDS]) | text.rlike(_LONG_RUNS[0]) | text.rlike(_LONG_RUNS[1])
+    lowered = F.lower(text)
+    possible = text.contains("AKIA") | F.greatest(*[lowered.contains(w) for w in _WORDS]) | text.rlike(_LONG_RUNS[0]) | text.rlike(_LONG_RUNS[1])
     base = F.array_sort(F.concat(*[_spans(text, i, *k[1:]) for i, k in enumerate(KINDS)]))
     scanned = written(named.select(
         F.monotonically_increasing_id().alias("row"), "_id", "_owner", "_repository", F.xxhash64(text).alias("text_key"),
@@ -81,8 +82,10 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     spans = scanned.select("row", "_owner", "_repository", "text_key", F.explode(F.concat("base", outside)).alias("span")).select(
         "row", "_owner", "_repository", "text_key", "span", F.xxhash64("span.value").alias("value"))
     holders = F.least(F.count_distinct("_owner"), F.count_distinct("_owner", "_repository"), F.count_distinct("text_key"))
-    spread = spans.groupBy("value").agg((holders > max_owners).alias("shared"))
-    judged = spans.join(spread, "value")
+    # Written first, so that the join reads two plain tables and Spark may split a value that many rows hold.
+    shared = written(spans.groupBy("value").agg(holders.alias("holders")).where(F.col("holders") > max_owners)
+                     .select("value", F.lit(True).alias("shared")), "shared-secrets")
+    judged = spans.join(shared, "value", "left").withColumn("shared", F.coalesce("shared", F.lit(False)))
     extra = F.col("span.kind") == len(KINDS)
     per_row = judged.groupBy("row").agg(
         F.array_sort(F.collect_list(F.when(extra & ~F.col("shared"), F.col("span")))).alias("added"),
@@ -109,7 +112,9 @@ def redact(docs: DataFrame, found: DataFrame, mark: str = "[secret]", id_col: st
     spans = found.select(F.col(id_col).alias("_id"), F.col("text_key").alias("_key"),
                          F.array_sort(F.concat("base", "added")).alias("_spans")).where(F.size("_spans") > 0)
     spans = spans.groupBy("_id", "_key").agg(F.first("_spans").alias("_spans"))
-    text = F.col(text_col)
+    # The document travels as one column, so none of its names can clash with those used here.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), F.col(id_col).alias("_doc"), F.col(text_col).alias("_text"))
+    text = F.col("_text")
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def step(state, span):
@@ -119,5 +124,6 @@ def redact(docs: DataFrame, found: DataFrame, mark: str = "[secret]", id_col: st
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), kept.otherwise(state["out"]).alias("out"))
 
     clean = F.aggregate("_spans", start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text))))
-    joined = docs.join(spans, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("_key")), "left")
-    return joined.withColumn(text_col, F.when(F.col("_spans").isNull(), text).otherwise(clean)).select(*docs.columns)
+    joined = rows.join(spans, F.col("_doc").eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("_key")), "left")
+    redacted = F.when(F.col("_spans").isNull(), text).otherwise(clean)
+    return joined.select(*[redacted.alias(c) if c == text_col else F.col(f"_row.`{c}`").alias(c) for c in docs.columns])

@@ -36,7 +36,7 @@ def _matrix(weights: pa.Array, width: int) -> np.ndarray:
 
 
 def _pack(rows: DataFrame, size: int, width: int) -> DataFrame:
-    """Rows ``(id, weights)`` as packets ``(packet, ids, matrix)`` of at most ``size`` vectors."""
+    """Rows ``(id, weights)`` as packets ``(ids, matrix)`` of at most ``size`` vectors."""
     def run(batches):
         ids, parts, count = [], [], 0
 
@@ -55,8 +55,7 @@ def _pack(rows: DataFrame, size: int, width: int) -> DataFrame:
         if count:
             yield packet(count)
 
-    packed = written(rows.mapInArrow(run, "ids binary, matrix binary"), "vector-packets")
-    return written(packed.withColumn("packet", F.monotonically_increasing_id()), "vector-packets")
+    return written(rows.mapInArrow(run, "ids binary, matrix binary"), "vector-packets")
 
 
 class Tile:
@@ -126,22 +125,20 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
     width = max(width or 0, 1)
     tiles = _pack(weighed.select("id", "weights").repartition(max(1, total // TILE)), TILE, width)
     queries = _pack(weighed.where("q").select("id", "weights"), QUERIES, width)
-    # Every packet of queries meets every tile, by joining on the tile's number.
-    numbers = [r[0] for r in tiles.select("packet").collect()]
-    visits = queries.select(F.col("ids").alias("query_ids"), F.col("matrix").alias("query_matrix"),
-                            F.explode(F.array(*[F.lit(n) for n in numbers]).cast("array<long>")).alias("packet"))
+    # Every packet of queries meets every tile. The hint has tasks read the packets from their files,
+    # a tile's one after another; broadcast, they would have to fit into the driver's memory.
+    met = tiles.crossJoin(queries.select(F.col("ids").alias("query_ids"), F.col("matrix").alias("query_matrix")).hint("shuffle_replicate_nl"))
 
     def run(batches):
         last, tile = None, None
         for batch in batches:
             for row in range(len(batch)):
-                number, ids, matrix, query_ids, query_matrix = (batch.column(c)[row].as_py() for c in range(5))
-                if number != last:
-                    last, tile = number, Tile(ids, matrix, width)
+                ids, matrix, query_ids, query_matrix = (batch.column(c)[row].as_py() for c in range(4))
+                if (ids, matrix) != last:
+                    last, tile = (ids, matrix), Tile(ids, matrix, width)
                 found = tile.search(np.frombuffer(query_ids, np.int64), np.frombuffer(query_matrix, np.int64).reshape(-1, width), k)
                 yield pa.RecordBatch.from_pydict(dict(zip(("query_id", "vec_id", "score"), found)))
 
-    met = tiles.join(visits, "packet").select("packet", "ids", "matrix", "query_ids", "query_matrix")
     found = met.mapInArrow(run, "query_id long, vec_id long, score long").distinct()
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -134,3 +134,9 @@ def test_repeated_vectors_do_not_push_out_neighbours(spark):
     rows = [(i, [1.0, i / 100]) for i in range(20)] + [(19, [1.0, 0.19])] * 8 + [(0, [1.0, 0.0])] * 3
     found = top_k.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 1)
     assert sorted((r.rank, r.vec_id) for r in found.collect()) == [(1, 19), (2, 18), (3, 17), (4, 16), (5, 15)]
+
+
+def test_top_k_broadcasts_no_vectors(spark):
+    rows = [(i, [i / 100, 1.0]) for i in range(100)]
+    found = top_k.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()

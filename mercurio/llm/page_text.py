@@ -1,21 +1,22 @@
 """Main text of web pages, by wrappers learned from pages of the same host.
 
-A few pages of each host are aligned by simple tree matching, which pairs as many elements of
-two trees as possible without changing their order. Texts that keep coming back in the same
-place belong to the site's template. What varies is content, unless its element says that it is
+The elements that most pages of a host share make up its template. Every page is aligned with it
+by simple tree matching, which pairs as many elements of two trees as possible without changing
+their order. Texts that keep coming back in the same place belong to the template. What varies is content, unless its element says that it is
 something else, such as a menu, an advert or a form.
 """
 
 from __future__ import annotations
 
-import pickle
+import json
 import re
 from collections import Counter
 from functools import lru_cache
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from mercurio.session import ship_package
 from mercurio.storage import written
@@ -37,7 +38,8 @@ CLOSES = {"li": ("li", ("ul", "ol", "menu")), "dt": ("dt dd", ("dl",)), "dd": ("
           "td": ("td th", ("tr", "table")), "th": ("td th", ("tr", "table"))}
 MAX_DEPTH = 200  # elements nested deeper become siblings, as in browsers
 MAX_LABELS = 256  # kinds of children told apart in one element
-SAMPLE = 32  # pages of each host that its template is learned from
+COMMON = 0.8  # share of a host's pages that hold what belongs to its template
+LEAST_PAGES = 8  # different pages below which nothing can be told about a template
 
 
 class Node:
@@ -88,8 +90,7 @@ class _Reader(HTMLParser):
         else:
             self.close_open(("p",), ("table", "button", "object"))
         own = dict(attrs)
-        label = f"{tag}.{re.sub('[0-9]+', '0', own.get('class') or own.get('id') or '')}"
-        node = Node(tag, label, skipped or self.open[-1].skipped)
+        node = Node(tag, label_of(tag, own.get("class") or own.get("id") or ""), skipped or self.open[-1].skipped)
         if len(self.open) > MAX_DEPTH:
             self.open.pop()
         self.open[-1].parts.append(node)
@@ -114,12 +115,23 @@ class _Reader(HTMLParser):
                 parts.append(data)
 
 
+@lru_cache(maxsize=4096)
+def label_of(tag: str, name: str) -> str:
+    """What tells an element from its siblings: its tag and name, whatever the numbers in it."""
+    return f"{tag}.{' '.join(re.sub('[0-9]+', '0', name).split())}"
+
+
+@lru_cache(maxsize=4096)
+def name_words(name: str) -> frozenset:
+    return frozenset(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", name).lower()))
+
+
 def names_a_part(tag: str, attrs, in_article: bool) -> bool:
     """Whether the element's names or role say that it isn't part of an article."""
     if not attrs or tag in ARTICLE or tag in ("html", "body"):
         return False
     own = dict(attrs)
-    words = re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", f"{own.get('class') or ''} {own.get('id') or ''}").lower())
+    words = name_words(f"{own.get('class') or ''} {own.get('id') or ''}")
     return not PART_NAMES.isdisjoint(words) or own.get("role") in PART_ROLES or "hidden" in own or not in_article and "header" in words
 
 
@@ -211,55 +223,113 @@ def texts(node: Node):
             yield from texts(part)
 
 
-def learn_template(pages: list[str], common: float = 0.8, least_pages: int = 8) -> tuple[tuple, dict]:
-    """The joint outline of some pages, and for each slot the texts that at least a share ``common`` of them have there.
+def places(outlines: tuple, above: str = ""):
+    """``(path, position)`` of every element of an outline; a path is made of labels, which siblings don't share."""
+    for at, (label, inner) in enumerate(outlines):
+        path = f"{above}{label}\n"
+        yield path, at
+        yield from places(inner, path)
+
+
+def frame(found: list[tuple[str, float]]) -> tuple:
+    """The outline of elements given by path and mean position."""
+    inside = {}
+    for path, position in sorted(found, key=lambda f: (f[1], f[0])):
+        above, label = f"\n{path}"[:-1].rsplit("\n", 1)
+        inside.setdefault(f"{above}\n"[1:], []).append((label, path))
+
+    def build(above):
+        return tuple((label, build(path)) for label, path in inside.get(above, ()))
+
+    return build("")
+
+
+def block_marks(html: str, template: tuple) -> set[int]:
+    """Marks of a page's texts, each with its place in the template."""
+    tree = read_page(html)
+    return {mark(slot, text) for slot, text in blocks(tree, outline(tree)[1], template) if slot is not None}
+
+
+def mark(slot: tuple, text: str) -> int:
+    return int.from_bytes(blake2b(f"{slot}{text}".encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
+
+
+def learn_template(pages: list[str], common: float = COMMON, least_pages: int = LEAST_PAGES) -> tuple[tuple, dict]:
+    """The outline that at least a share ``common`` of some pages have, and the marks of texts that as many have in the same place.
 
     Fewer than ``least_pages`` different pages can't tell what is common, and give no such texts.
     """
-    trees = [read_page(p) for p in dict.fromkeys(pages)]
-    template = ()
-    for tree in trees:
-        template = union(template, outline(tree)[1])
-    seen = Counter()
-    for tree in trees:
-        seen.update(set(blocks(tree, outline(tree)[1], template)))
-    fixed = {}
-    for (slot, text), n in seen.items():
-        if slot is not None and len(trees) >= least_pages and n >= common * len(trees):
-            fixed.setdefault(slot, set()).add(text)
-    return template, fixed
-
-
-def main_text(html: str | None, template: tuple = (), fixed: dict | None = None) -> str:
+    pages = list(dict.fromkeys(pages))
+    if len(pages) < least_pages:
+        return (), {}
+    count, position = Counter(), Counter()
+    for page in pages:
+        for path, at in places(outline(read_page(page))[1]):
+            count[path] += 1
+            position[path] += at
+    template = frame([(path, round(position[path] / n, 6)) for path, n in count.items() if n >= common * len(pages)])
+    seen = Counter(m for page in pages for m in block_marks(page, template))
+    return template, {m: n for m, n in seen.items() if n >= common * len(pages)}
+
+
+def main_text(html: str | None, template: tuple = (), fixed: dict | set | None = None) -> str:
     """The texts of a page that its host's template doesn't hold, joined by spaces."""
     tree = read_page(html)
     if not fixed:
         return " ".join(texts(tree))
-    return " ".join(text for slot, text in blocks(tree, outline(tree)[1], template) if slot is None or text not in fixed.get(slot, ()))
+    return " ".join(text for slot, text in blocks(tree, outline(tree)[1], template) if slot is None or mark(slot, text) not in fixed)
 
 
 @lru_cache(maxsize=64)
-def load_template(stored: bytes) -> tuple[tuple, dict]:
-    return pickle.loads(stored)
+def load_frame(elements: str) -> tuple:
+    return frame([(e["path"], e["position"]) for e in json.loads(elements)])
 
 
-def host_templates(pages: DataFrame) -> DataFrame:
-    """``(host, template)`` of the hosts with texts that keep coming back; ``pages`` has ``host, mark, html``.
+@lru_cache(maxsize=64)
+def load_marks(fixed: tuple) -> set:
+    return set(fixed)
 
-    Each host's pages with the smallest marks are its sample, so that one with very many pages is no more work.
-    """
-    ranked = pages.select("host", "mark").distinct().withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("host").orderBy("mark")))
-    # Written first, so that Spark knows how few they are: pages needn't be shuffled by host.
-    chosen = written(ranked.where(F.col("_rank") <= SAMPLE).drop("_rank"), "sampled-pages")
-    sample = pages.where("html is not null").join(chosen, ["host", "mark"]).dropDuplicates(["host", "mark"])
 
-    def learn(key, table):
-        template, fixed = learn_template(sorted(table["html"].to_pylist()))
-        return pa.table({"host": [key[0].as_py()], "template": [pickle.dumps((template, fixed))]} if fixed else
-                        {"host": pa.array([], pa.string()), "template": pa.array([], pa.binary())})
+def host_templates(pages: DataFrame) -> DataFrame:
+    """``(host, elements, fixed)`` of the hosts with texts that keep coming back, learned as by
+    :func:`learn_template` from all their pages; ``pages`` has ``host, html``.
 
-    return sample.select("host", "html").groupBy("host").applyInArrow(learn, "host string, template binary")
+    Tasks add up what their pages hold before anything is shuffled, so a host may have any number of pages.
+    """
+    pages = pages.where("html is not null").withColumn("page", F.xxhash64("html"))
+    copies = written(pages.groupBy("host", "page").agg(F.count("*").alias("copies")), "page-copies")
+    hosts = written(copies.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES), "page-hosts")
+    # Copies count as one page together. Written apart, as they are few: pages needn't be shuffled to find them.
+    repeated = written(copies.where("copies > 1"), "repeated-pages")
+    kept = pages.join(hosts.select("host"), "host").join(repeated, ["host", "page"], "left").select(
+        "host", "html", (1 / F.coalesce("copies", F.lit(1))).alias("weight"))
+
+    def elements(batches):
+        for batch in batches:
+            count, position = Counter(), Counter()
+            for host, html, weight in zip(*(c.to_pylist() for c in batch.columns)):
+                for path, at in places(outline(read_page(html))[1]):
+                    count[host, path] += weight
+                    position[host, path] += at * weight
+            yield pa.RecordBatch.from_pydict({"host": pa.array([h for h, _ in count], pa.string()), "path": pa.array([p for _, p in count], pa.string()),
+                                              "n": pa.array(count.values(), pa.float64()), "position": pa.array([position[k] for k in count], pa.float64())})
+
+    def texts_in_place(batches):
+        for batch in batches:
+            count = Counter()
+            for host, html, weight, found in zip(*(c.to_pylist() for c in batch.columns)):
+                for m in block_marks(html, load_frame(found)):
+                    count[host, m] += weight
+            yield pa.RecordBatch.from_pydict({"host": pa.array([h for h, _ in count], pa.string()), "mark": pa.array([m for _, m in count], pa.int64()),
+                                              "n": pa.array(count.values(), pa.float64())})
+
+    common = F.round("n") >= COMMON * F.col("pages")
+    shared = kept.mapInArrow(elements, "host string, path string, n double, position double").groupBy("host", "path").agg(
+        F.sum("n").alias("n"), F.sum("position").alias("position")).join(hosts, "host").where(common)
+    frames = written(shared.groupBy("host").agg(F.to_json(F.sort_array(F.collect_list(F.struct("path", F.round(F.col("position") / F.col("n"), 6).alias("position"))))).alias("elements")), "page-frames")
+    fixed = kept.join(frames, "host").select("host", "html", "weight", "elements").mapInArrow(texts_in_place, "host string, mark long, n double").groupBy(
+        "host", "mark").agg(F.sum("n").alias("n")).join(hosts, "host").where(common)
+    return fixed.groupBy("host").agg(F.sort_array(F.collect_list("mark")).alias("fixed")).join(frames, "host")
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -273,14 +343,14 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     ship_package(pages.sparkSession)
     source = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
                           F.coalesce(F.lower(F.regexp_extract(url_col, "://([^/?#]*)", 1)), F.lit("")).alias("host"))
-    templates = written(host_templates(source.select("host", F.xxhash64("url", "id").alias("mark"), "html")), "page-templates")
+    templates = written(host_templates(source.select("host", "html")), "page-templates")
 
     def run(batches):
         for batch in batches:
-            found = [main_text(html, *load_template(template)) if template else main_text(html)
-                     for html, template in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            found = [main_text(html, load_frame(elements), load_marks(tuple(fixed))) if fixed else main_text(html)
+                     for html, elements, fixed in zip(*(batch.column(c).to_pylist() for c in (2, 3, 4)))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.string())], names=["id", "url", "text"])
 
     kind = source.schema["id"].dataType.simpleString()
-    read = source.join(templates, "host", "left").select("id", "url", "html", "template").mapInArrow(run, f"id {kind}, url string, text string")
+    read = source.join(templates, "host", "left").select("id", "url", "html", "elements", "fixed").mapInArrow(run, f"id {kind}, url string, text string")
     return read.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text", F.char_length("text").cast("long").alias("n_chars"))

@@ -66,3 +66,12 @@ def test_whole_table(spark):
     assert {(r.page_id, r.text) for r in got} == expected | {(100, "Alone é"), (101, "no host"), (102, ""), (None, "")}
     assert all(r.n_chars == len(r.text) for r in got)
     assert extract_text(table.limit(0)).collect() == []
+
+
+def test_all_pages_tell_what_is_common(spark):
+    # Invented sites: a notice on 79 of 100 pages is content, one on 81 is template.
+    rows = [(100 * site + i, f"http://s{site}.example/{i}", ("<div class=a><p>Our notice</p></div>" if i < 79 + site % 2 * 2 else "") + f"<div class=b><p>page {i}</p></div>")
+            for site in range(8) for i in range(100)]
+    rows += [(i, url, html) for i, url, html in rows if i % 100 == 0] * 30  # copies of a page count once
+    got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id for r in got if "notice" in r.text} == {100 * site + i for site in range(0, 8, 2) for i in range(79)}

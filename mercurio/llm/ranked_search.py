@@ -77,9 +77,9 @@ class _Buffer:
         self.frequencies.append(pa.table({"term": coded.dictionary, "df": np.bincount(code, minlength=len(coded.dictionary))}))
         self.ids.append(ids)
         self.lengths.append(lengths)
-        self.docs.append(pair // width + self.count)
+        self.docs.append((pair // width + self.count).astype(np.int32))
         self.hashes.append(term_hashes(coded.dictionary.to_pylist())[code])
-        self.tf.append(tf)
+        self.tf.append(tf.astype(np.int32))
         self.count += len(words)
         self.size += len(tf)
 
@@ -89,6 +89,7 @@ class _Buffer:
             return
         ids, lengths = pa.concat_arrays(self.ids), np.concatenate(self.lengths)
         docs, hashes, tf = map(np.concatenate, (self.docs, self.hashes, self.tf))
+        self.docs, self.hashes, self.tf = [], [], []  # not held twice while blocks are made
         known = pa.concat_tables(self.frequencies).group_by("term").aggregate([("df", "sum")])
         known = known.combine_chunks().to_batches()[0] if len(known) else known.schema.empty_table()
         levels = np.array(LEVELS)

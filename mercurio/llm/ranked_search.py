@@ -29,6 +29,7 @@ SPARSITY = 2.2  # signature bits for each bit that a document sets
 BLOCK_DOCS = 2048
 BLOCK_BITS = 1 << 25
 BUFFER_DOCS, BUFFER_TERMS = 4 * BLOCK_DOCS, 1 << 22  # documents and their terms sorted together by length
+SLICE_DOCS, SLICE_TERMS = 512, 1 << 16  # documents split into terms, and terms entered into a block, at a time
 QUERY_BYTES = 1 << 20  # text of the queries answered together, which every task holds
 
 
@@ -64,7 +65,7 @@ class _Buffer:
         self.clear()
 
     def clear(self):
-        self.ids, self.lengths, self.docs, self.hashes, self.tf, self.frequencies = [], [], [], [], [], []
+        self.ids, self.lengths, self.keys, self.docs, self.hashes, self.tf, self.frequencies = [], [], [], [], [], [], []
         self.count = self.size = 0
 
     def add(self, ids: pa.Array, texts: list) -> None:
@@ -77,6 +78,7 @@ class _Buffer:
         self.frequencies.append(pa.table({"term": coded.dictionary, "df": np.bincount(code, minlength=len(coded.dictionary))}))
         self.ids.append(ids)
         self.lengths.append(lengths)
+        self.keys.append(np.bincount(pair // width, np.searchsorted(LEVELS, tf, "right"), len(words)).astype(np.int64))
         self.docs.append((pair // width + self.count).astype(np.int32))
         self.hashes.append(term_hashes(coded.dictionary.to_pylist())[code])
         self.tf.append(tf.astype(np.int32))
@@ -87,13 +89,13 @@ class _Buffer:
         """Record batches of one block each; the first also holds the terms' document frequencies."""
         if not self.count:
             return
-        ids, lengths = pa.concat_arrays(self.ids), np.concatenate(self.lengths)
-        docs, hashes, tf = map(np.concatenate, (self.docs, self.hashes, self.tf))
-        self.docs, self.hashes, self.tf = [], [], []  # not held twice while blocks are made
+        ids, lengths, keys = pa.concat_arrays(self.ids), np.concatenate(self.lengths), np.concatenate(self.keys)
+        # Let go one by one, so that no more than one of them is held twice.
+        docs, self.docs = np.concatenate(self.docs), []
+        hashes, self.hashes = np.concatenate(self.hashes), []
+        tf, self.tf = np.concatenate(self.tf), []
         known = pa.concat_tables(self.frequencies).group_by("term").aggregate([("df", "sum")])
-        known = known.combine_chunks().to_batches()[0] if len(known) else known.schema.empty_table()
-        levels = np.array(LEVELS)
-        keys = np.bincount(docs, np.searchsorted(levels, tf, "right"), self.count).astype(np.int64)
+        known = pa.RecordBatch.from_arrays([pa.concat_arrays(known[c].chunks or [pa.array([], known[c].type)]) for c in ("term", "df_sum")], ["term", "df_sum"])
         order = np.argsort(keys, kind="stable")
         order = order[lengths[order] > 0]
         end = len(order)
@@ -101,7 +103,7 @@ class _Buffer:
             height = max(64, int(keys[order[end - 1]] * HASHES * SPARSITY))
             start = max(0, end - min(BLOCK_DOCS, max(8, BLOCK_BITS // height)))
             own = order[start:end]
-            column = np.full(self.count, -1)
+            column = np.full(self.count, -1, np.int32)
             column[own] = np.arange(len(own))
             inside = column[docs] >= 0
             bits = np.zeros((height, len(own)), bool)
@@ -109,11 +111,13 @@ class _Buffer:
             for level in LEVELS:
                 held = often >= level
                 at, term, often = at[held], term[held], often[held]
-                bits[_rows(term, level, height), at[:, None]] = True
+                for some in range(0, len(at), SLICE_TERMS):
+                    part = slice(some, some + SLICE_TERMS)
+                    bits[_rows(term[part], level, height), at[part, None]] = True
             yield pa.RecordBatch.from_arrays(
                 [pa.array([ids.take(pa.array(own))], pa.list_(self.id_type)), pa.array([lengths[own]], pa.list_(pa.int64())),
                  pa.array([height]), pa.array([np.packbits(bits, axis=1).tobytes()], pa.binary()),
-                 pa.array([known["term"].to_pylist()], pa.list_(pa.binary())), pa.array([known["df_sum"].to_pylist()], pa.list_(pa.int64()))],
+                 pa.ListArray.from_arrays([0, len(known)], known["term"]), pa.ListArray.from_arrays([0, len(known)], known["df_sum"])],
                 names=["ids", "lengths", "height", "bits", "terms", "frequencies"])
             known, end = known.slice(0, 0), start
 
@@ -132,10 +136,12 @@ def sign_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         buffer = None
         for batch in batches:
             buffer = buffer or _Buffer(batch.schema.field(0).type)
-            buffer.add(batch.column(0), batch.column(1).to_pylist())
-            if buffer.count >= BUFFER_DOCS or buffer.size >= BUFFER_TERMS:
-                yield from buffer.blocks()
-                buffer.clear()
+            for start in range(0, len(batch), SLICE_DOCS):
+                part = batch.slice(start, SLICE_DOCS)
+                buffer.add(part.column(0), part.column(1).to_pylist())
+                if buffer.count >= BUFFER_DOCS or buffer.size >= BUFFER_TERMS:
+                    yield from buffer.blocks()
+                    buffer.clear()
         if buffer:
             yield from buffer.blocks()
 

@@ -91,3 +91,22 @@ def test_nothing_to_search(spark):
     assert search(spark, [], [("a", "word")]) == []
     assert search(spark, [(1, None)], [("a", "word")]) == []
     assert search(spark, [(1, "word")], []) == []
+
+
+def test_signing_needs_little_memory_beside_the_terms():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    texts = [" ".join(f"w{doc * 7 + i}" for i in range(1500)) for doc in range(400)]
+    tracemalloc.start()
+    buffer = RS._Buffer(pa.int64())
+    for start in range(0, len(texts), 50):
+        buffer.add(pa.array(range(start, start + 50)), texts[start:start + 50])
+    tracemalloc.reset_peak()
+    held = tracemalloc.get_traced_memory()[0]
+    signed = sum(len(block["ids"][0]) for block in buffer.blocks())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # 600,000 terms: their rows alone would take 24 MB at once, and several times that while they are computed.
+    assert signed == len(texts) and peak - held < 60e6
